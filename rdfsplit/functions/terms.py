@@ -61,22 +61,24 @@ def is_skippable(value: Column) -> Column:
     return (stripped == F.lit("")) | stripped.startswith("#")
 
 
-def parse_statement(value: Column) -> Column:
-    """Struct ``(ok, subject, predicate, object)`` of one line.
+def pack_statement(value: Column) -> Column:
+    """One regex pass over a line: ``.s p o`` for a statement, two spaces otherwise.
 
-    One regex pass splits the line. ``ok`` is false for lines that are not
-    statements; their terms are null.
+    Subject and predicate never contain spaces, so the packed text splits
+    back into the three terms on its first two spaces.
     """
-    packed = F.regexp_replace(value, F.lit(STATEMENT_LINE), F.lit("$6$1$2 $3 $4$5"))
-    ok = packed.startswith(".")
+    return F.regexp_replace(value, F.lit(STATEMENT_LINE), F.lit("$6$1$2 $3 $4$5"))
+
+
+def packed_ok(packed: Column) -> Column:
+    return packed.startswith(".")
+
+
+def unpack_statement(packed: Column) -> list[Column]:
+    """``subject, predicate, object`` columns of a packed statement."""
     parts = F.split(F.substring(packed, 2, 1 << 30), " ", 3)
     obj = F.replace(F.get(parts, 2), F.lit("\t"), F.lit("\\t"))
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, F.get(parts, 0)).alias("subject"),
-        F.when(ok, F.get(parts, 1)).alias("predicate"),
-        F.when(ok, obj).alias("object"),
-    )
+    return [F.get(parts, 0).alias("subject"), F.get(parts, 1).alias("predicate"), obj.alias("object")]
 
 
 def parse_quad(line: Column) -> Column:

@@ -7,8 +7,11 @@ Every delivered line is exactly one of three kinds:
                  and an optional trailing comment;
 * ``malformed``  anything else.
 
-Classification and parsing are one regex pass per line in the JVM; nothing
-here shuffles.
+Parsing is one regex pass per line in the JVM. The regex runs in a
+projection and rows are then selected with ``inline`` over a zero- or
+one-element array, not with a filter: the optimizer pushes filters below
+projections by copying the expression, which would run the regex twice.
+Nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -20,30 +23,42 @@ from rdfsplit.functions import terms
 
 SKIP, STATEMENT, MALFORMED = "skip", "statement", "malformed"
 ON_MALFORMED = ("drop", "error")
+TERMS = ("subject", "predicate", "object")
 
 
-def line_kind(value: Column, parsed: Column) -> Column:
+def _check_mode(on_malformed: str) -> None:
+    if on_malformed not in ON_MALFORMED:
+        raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
+
+
+def _select_rows(df: DataFrame, cond: Column, row: Column, otherwise: Column | None = None) -> DataFrame:
+    """Rows of ``row`` (a struct) where ``cond`` holds, via a generator."""
+    arr = F.when(cond, F.array(row))
+    if otherwise is not None:
+        arr = arr.when(otherwise.isNotNull(), otherwise)
+    return df.select(F.inline(arr.otherwise(F.array())))
+
+
+def _kind(value: Column, packed: Column) -> Column:
     return (
-        F.when(terms.is_skippable(value), F.lit(SKIP))
-        .when(parsed["ok"], F.lit(STATEMENT))
+        F.when(terms.packed_ok(packed), F.lit(STATEMENT))
+        .when(terms.is_skippable(value), F.lit(SKIP))
         .otherwise(F.lit(MALFORMED))
     )
 
 
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``kind`` and the parsed ``subject``, ``predicate``, ``object``.
+    """All input columns plus ``kind`` and the parsed ``subject, predicate, object``.
 
-    All input columns are kept. Terms are null unless ``kind`` is statement.
+    Terms are null unless ``kind`` is ``statement``. Meant for aggregations
+    over all lines; to select lines of one kind use the functions below.
     """
-    parsed = terms.parse_statement(F.col(value_col))
-    kind = line_kind(F.col(value_col), F.col("_p"))
-    return (
-        lines.withColumn("_p", parsed)
-        .withColumn("kind", kind)
-        .withColumn("subject", F.when(F.col("kind") == STATEMENT, F.col("_p.subject")))
-        .withColumn("predicate", F.when(F.col("kind") == STATEMENT, F.col("_p.predicate")))
-        .withColumn("object", F.when(F.col("kind") == STATEMENT, F.col("_p.object")))
-        .drop("_p")
+    packed = lines.withColumn("_packed", terms.pack_statement(F.col(value_col)))
+    ok = terms.packed_ok(F.col("_packed"))
+    return packed.select(
+        *lines.columns,
+        _kind(F.col(value_col), F.col("_packed")).alias("kind"),
+        *(F.when(ok, t).alias(n) for t, n in zip(terms.unpack_statement(F.col("_packed")), TERMS)),
     )
 
 
@@ -65,23 +80,41 @@ def parse_triples(
     Columns named in ``keep`` (such as the line's file and number) are
     carried along in front of the terms.
     """
-    if on_malformed not in ON_MALFORMED:
-        raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
-    c = classify_lines(lines, value_col)
+    _check_mode(on_malformed)
+    packed = lines.select(*keep, F.col(value_col).alias("_value"), terms.pack_statement(F.col(value_col)).alias("_packed"))
+    row = F.struct(*(F.col(k) for k in keep), *terms.unpack_statement(F.col("_packed")))
+    failure = None
     if on_malformed == "error":
-        c = c.where(
-            F.when(
-                F.col("kind") == MALFORMED,
-                F.raise_error(F.concat(F.lit("malformed N-Triples line: "), F.substring(F.col(value_col), 1, 200))),
-            ).isNull()
+        failure = F.when(
+            ~terms.is_skippable(F.col("_value")),
+            F.raise_error(F.concat(F.lit("malformed N-Triples line: "), F.substring(F.col("_value"), 1, 200))),
         )
-    return c.where(F.col("kind") == STATEMENT).select(*keep, "subject", "predicate", "object")
+    return _select_rows(packed, terms.packed_ok(F.col("_packed")), row, failure)
 
 
 def malformed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """The lines that are neither statements nor skippable, all columns kept."""
-    c = classify_lines(lines, value_col)
-    return c.where(F.col("kind") == MALFORMED).drop("kind", "subject", "predicate", "object")
+    packed = lines.withColumn("_packed", terms.pack_statement(F.col(value_col)))
+    cond = ~terms.packed_ok(F.col("_packed")) & ~terms.is_skippable(F.col(value_col))
+    return _select_rows(packed, cond, F.struct(*(F.col(c) for c in lines.columns)))
+
+
+def split_statements_and_malformed(lines: DataFrame, keep: tuple[str, ...], value_col: str = "value") -> DataFrame:
+    """One pass tagging each non-skippable line: statements parsed, malformed kept raw.
+
+    Returns ``keep`` columns, ``kind`` (statement or malformed), ``value``
+    and the three terms (null for malformed lines).
+    """
+    packed = lines.select(*keep, F.col(value_col).alias("value"), terms.pack_statement(F.col(value_col)).alias("_packed"))
+    ok = terms.packed_ok(F.col("_packed"))
+    tri = terms.unpack_statement(F.col("_packed"))
+    row = F.struct(
+        *(F.col(k) for k in keep),
+        F.when(ok, F.lit(STATEMENT)).otherwise(F.lit(MALFORMED)).alias("kind"),
+        F.col("value"),
+        *(F.when(ok, t).alias(n) for t, n in zip(tri, TERMS)),
+    )
+    return _select_rows(packed, ok | ~terms.is_skippable(F.col("value")), row)
 
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
@@ -91,7 +124,7 @@ def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
 
 def malformed_line_report(lines: DataFrame) -> DataFrame:
     """Per extract file: rows, skipped, statement and malformed counts."""
-    c = classify_lines(lines)
+    c = classify_lines(lines.select("file_name", "value"))
     return c.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("kind") == SKIP).alias("n_skipped"),

@@ -83,8 +83,7 @@ def _merge(scratch: Scratch, labels: DataFrame | None, cands: DataFrame, per_roo
         out = j.select(
             "v", F.when(better, F.col("l1")).otherwise(F.col("l0")).alias("l"), better.alias("changed")
         ).select("v", "l.*", "changed")
-    out = scratch.materialize(out, name)
-    return out, out.where("changed").count()
+    return scratch.materialize_count(out, name, F.col("changed"))
 
 
 def relax(
@@ -146,11 +145,10 @@ def contract_chains(scratch: Scratch, edges: DataFrame, anchors: DataFrame):
     ptr = single.join(single.select(F.col("v").alias("a"), F.lit(True).alias("a_single")), "a", "left").select(
         "v", "a", F.lit(1).cast("int").alias("w"), F.col("a_single").isNull().alias("done")
     )
-    ptr = scratch.materialize(ptr, "chains-0")
+    ptr, n = scratch.materialize_count(ptr, "chains-0", ~F.col("done"))
     prev = None
     step_no = 0
     while True:
-        n = ptr.where(~F.col("done")).count()
         if n == 0 or n == prev:
             break
         prev = n
@@ -162,7 +160,7 @@ def contract_chains(scratch: Scratch, edges: DataFrame, anchors: DataFrame):
         moved = todo.join(hop, "a").select(
             "v", F.col("a2").alias("a"), (F.col("w") + F.col("w2")).alias("w"), F.col("done2").alias("done")
         )
-        ptr = scratch.materialize(ptr.where("done").unionByName(moved), f"chains-{step_no}")
+        ptr, n = scratch.materialize_count(ptr.where("done").unionByName(moved), f"chains-{step_no}", ~F.col("done"))
     chains = ptr.where("done").select("v", F.col("a").alias("anchor"), "w")
     into_core = edges.join(single.select(F.col("v").alias("dst")), "dst", "left_anti")
     via = into_core.join(

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,6 +51,14 @@ class Scratch:
         df.write.parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def materialize_count(self, df: DataFrame, name: str, where: Column | None = None) -> tuple[DataFrame, int]:
+        """Write ``df`` and count its rows (or those matching ``where``) in the same job."""
+        obs = Observation(f"rows-{self._n + 1}")
+        metric = F.count_if(where) if where is not None else F.count(F.lit(1))
+        target = self.path(name)
+        df.observe(obs, metric.alias("n")).write.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target), int(obs.get["n"])
+
 
 def fresh_output_path(spark: SparkSession, name: str) -> str:
     """A folder path that does not exist yet, below the checkpoint root."""
