@@ -57,6 +57,7 @@ def propagate_ownership(
     *,
     max_depth: int | None = None,
     broadcast_rows: int = ownership.DEFAULT_BROADCAST_ROWS,
+    on_round=None,
 ) -> DataFrame:
     """``id, root_id, root, depth`` for every owned vertex of an edge table.
 
@@ -73,6 +74,7 @@ def propagate_ownership(
         leaf_links=leaf_links,
         max_depth=max_depth,
         broadcast_rows=broadcast_rows,
+        on_round=on_round,
     )
     return labels.select(F.col("v").alias("id"), "root_id", "root", "depth")
 

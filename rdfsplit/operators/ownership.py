@@ -188,6 +188,7 @@ def shortest_labels(
     per_root: bool = False,
     max_depth: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    on_round=None,
 ) -> DataFrame:
     """Best ``(depth, root, root_id)`` label of every vertex reachable from a seed.
 
@@ -202,7 +203,13 @@ def shortest_labels(
     chains, core_edges = contract_chains(scratch, e, seeds.select("v").distinct())
     start = seeds.select("v", F.lit(0).alias("depth"), "root", "root_id")
     core = relax(
-        scratch, core_edges, start, per_root=per_root, max_depth=max_depth, broadcast_rows=broadcast_rows
+        scratch,
+        core_edges,
+        start,
+        per_root=per_root,
+        max_depth=max_depth,
+        broadcast_rows=broadcast_rows,
+        on_round=on_round,
     ).drop("changed")
     expanded = chains.join(core.withColumnRenamed("v", "anchor"), "anchor").select(
         "v", (F.col("depth") + F.col("w")).alias("depth"), "root", "root_id"
@@ -230,6 +237,7 @@ def propagate_ownership(
     per_root: bool = False,
     max_depth: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    on_round=None,
 ) -> DataFrame:
     """Owner of every vertex reachable from a root.
 
@@ -242,7 +250,13 @@ def propagate_ownership(
     """
     inner = links.join(roots.select(F.col("v").alias("dst")), "dst", "left_anti")
     labels = shortest_labels(
-        scratch, inner, roots, per_root=per_root, max_depth=max_depth, broadcast_rows=broadcast_rows
+        scratch,
+        inner,
+        roots,
+        per_root=per_root,
+        max_depth=max_depth,
+        broadcast_rows=broadcast_rows,
+        on_round=on_round,
     )
     if leaf_links is not None:
         leaves = leaf_links.join(roots.select(F.col("v").alias("dst")), "dst", "left_anti")

@@ -29,34 +29,59 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A fresh folder of intermediate tables for one job run.
+    """A folder of intermediate tables for one job run.
 
-    Every run gets its own folder below the checkpoint root, so concurrent or
-    repeated runs never see each other's files.
+    By default every run gets a fresh folder below the checkpoint root, so
+    concurrent or repeated runs never see each other's files.
+
+    With ``state_dir`` the folder is fixed and the run is resumable: tables
+    are named by their position in the run, and a table whose write was
+    committed (it has Spark's ``_SUCCESS`` marker) is read back instead of
+    recomputed. A deterministic job restarted after a stop therefore replays
+    its completed rounds from storage and carries on from the first round
+    that had not finished.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, purpose: str, root: str | None = None, state_dir: str | None = None):
         self.spark = spark
-        base = root.rstrip("/") if root else checkpoint_root(spark)
-        self.root = f"{base}/rdfsplit-{purpose}-{uuid.uuid4().hex[:12]}"
+        if state_dir:
+            self.root = state_dir.rstrip("/")
+        else:
+            base = root.rstrip("/") if root else checkpoint_root(spark)
+            self.root = f"{base}/rdfsplit-{purpose}-{uuid.uuid4().hex[:12]}"
+        self.resumable = bool(state_dir)
+        self.reused = 0
+        self.computed = 0
         self._n = 0
 
     def path(self, name: str) -> str:
         self._n += 1
         return f"{self.root}/{self._n:04d}-{name}"
 
+    def _done(self, target: str) -> bool:
+        return self.resumable and path_exists(self.spark, f"{target}/_SUCCESS")
+
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet and return a DataFrame reading it back."""
         target = self.path(name)
-        df.write.parquet(target)
+        if self._done(target):
+            self.reused += 1
+        else:
+            df.write.mode("overwrite" if self.resumable else "errorifexists").parquet(target)
+            self.computed += 1
         return self.spark.read.schema(df.schema).parquet(target)
 
     def materialize_count(self, df: DataFrame, name: str, where: Column | None = None) -> tuple[DataFrame, int]:
         """Write ``df`` and count its rows (or those matching ``where``) in the same job."""
-        obs = Observation(f"rows-{self._n + 1}")
         metric = F.count_if(where) if where is not None else F.count(F.lit(1))
         target = self.path(name)
-        df.observe(obs, metric.alias("n")).write.parquet(target)
+        if self._done(target):
+            self.reused += 1
+            out = self.spark.read.schema(df.schema).parquet(target)
+            return out, int(out.agg(metric.alias("n")).first()["n"])
+        obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+        df.observe(obs, metric.alias("n")).write.mode("overwrite" if self.resumable else "errorifexists").parquet(target)
+        self.computed += 1
         return self.spark.read.schema(df.schema).parquet(target), int(obs.get["n"])
 
 
