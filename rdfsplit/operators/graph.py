@@ -104,11 +104,9 @@ def resolve_graph_names(attached: DataFrame, roots: DataFrame) -> DataFrame:
 
 def reconcile_counts(edges: DataFrame, id_quads: DataFrame) -> DataFrame:
     """One row: edges in, owned quads out, and the edges left unassigned."""
-    n_edges = clean_edges(edges).agg(F.count(F.lit(1)).alias("n_edges"))
-    n_assigned = id_quads.agg(F.count(F.lit(1)).alias("n_assigned"))
-    return n_edges.crossJoin(n_assigned).select(
-        "n_edges", "n_assigned", (F.col("n_edges") - F.col("n_assigned")).alias("n_unassigned")
-    )
+    joined = clean_edges(edges).select("edge_id").join(id_quads.select("edge_id", "root_id"), "edge_id", "left")
+    counts = joined.agg(F.count(F.lit(1)).alias("n_edges"), F.count("root_id").alias("n_assigned"))
+    return counts.select("n_edges", "n_assigned", (F.col("n_edges") - F.col("n_assigned")).alias("n_unassigned"))
 
 
 def validate_edge_table(edges: DataFrame, marker: str) -> DataFrame:
@@ -123,16 +121,20 @@ def validate_edge_table(edges: DataFrame, marker: str) -> DataFrame:
     pairs = real.select(F.col("subject").alias("term"), F.col("src").alias("id")).unionByName(
         real.select(F.col("object").alias("term"), F.col("dst").alias("id"))
     ).distinct()
-    split_terms = pairs.where(F.col("term").isNotNull()).groupBy("term").agg(F.count(F.lit(1)).alias("k")).where("k > 1").agg(
-        F.count(F.lit(1)).alias("n_split_terms")
-    )
-    shared_ids = pairs.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("k")).where("k > 1").agg(
-        F.count(F.lit(1)).alias("n_shared_ids")
-    )
-    repeated = real.groupBy("edge_id").agg(F.count(F.lit(1)).alias("k")).where("k > 1").agg(
-        F.count(F.lit(1)).alias("n_repeated_edge_ids")
+
+    def n_keys_repeated(df: DataFrame, key: str, metric: str) -> DataFrame:
+        per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("k"))
+        return per_key.where("k > 1").agg(F.lit(metric).alias("metric"), F.count(F.lit(1)).alias("value"))
+
+    metrics = (
+        counts.select(F.explode(F.map_from_arrays(F.array(*(F.lit(c) for c in counts.columns)), F.array(*counts.columns))))
+        .select(F.col("key").alias("metric"), "value")
+        .unionByName(n_keys_repeated(pairs, "term", "n_split_terms"))
+        .unionByName(n_keys_repeated(pairs, "id", "n_shared_ids"))
+        .unionByName(n_keys_repeated(real, "edge_id", "n_repeated_edge_ids"))
     )
-    return counts.crossJoin(split_terms).crossJoin(shared_ids).crossJoin(repeated)
+    order = ["n_rows", "n_placeholder", "n_bad_tag", "n_split_terms", "n_shared_ids", "n_repeated_edge_ids"]
+    return metrics.groupBy().pivot("metric", order).agg(F.first("value")).select(*order)
 
 
 def reconcile_root_registry(edges: DataFrame, roots: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rdfsplit import DEFAULT_MARKER
 from rdfsplit.functions import terms
-from rdfsplit.operators import ownership
+from rdfsplit.operators import ownership, sketches
 from rdfsplit.operators.tagging import find_roots
 from rdfsplit.plans.partition import EntityPartition, label_statements
 from rdfsplit.plans.statement_reports import CLASSIFIED_LINES_SQL, ROOTS_CTE_SQL, statements
@@ -97,6 +97,13 @@ def _sizes(part: EntityPartition) -> DataFrame:
     )
 
 
+def approx_entity_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of statements per root."""
+    q = partition_by_entity(spark, tables_dir).where(F.col("graph").isNotNull())
+    sizes = q.groupBy("graph").agg(F.count(F.lit(1)).alias("n_statements"))
+    return sketches.approx_size_quantiles(sizes, "n_statements")
+
+
 def largest_entities(spark: SparkSession, tables_dir: str, k: int = LARGEST_COUNT) -> DataFrame:
     """The ``k`` roots with the most owned statements (a top-k report)."""
     sizes = entity_sizes(spark, tables_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rdfsplit import DEFAULT_MARKER
 from rdfsplit.functions import terms
-from rdfsplit.operators import encoding, lines
+from rdfsplit.operators import encoding, lines, sketches
 from rdfsplit.operators.tagging import find_roots as _find_roots
 from rdfsplit.operators.tagging import tag_triples as _tag_triples
 from rdfsplit.sources import tables
@@ -133,6 +133,16 @@ def encode_edges(spark: SparkSession, tables_dir: str, marker: str = DEFAULT_MAR
     return encoding.encode_edges(_tag_triples(statements(spark, tables_dir), marker))
 
 
+def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct terms, to size dictionaries before encoding."""
+    return sketches.approx_distinct_terms(statements(spark, tables_dir))
+
+
+def approx_hot_vertices(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Objects in at least ``share`` of statement rows, found in one bounded-memory pass."""
+    return sketches.heavy_objects(statements(spark, tables_dir), share)
+
+
 def latest_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each extract file's latest delivery, exact copies kept once."""
     nt = tables.nt_lines(spark, tables_dir)
