@@ -86,7 +86,7 @@ def _merge(scratch: Scratch, labels: DataFrame | None, cands: DataFrame, per_roo
     return scratch.materialize_count(out, name, F.col("changed"))
 
 
-def relax(
+def relax_rounds(
     scratch: Scratch,
     edges: DataFrame,
     cands: DataFrame,
@@ -96,19 +96,21 @@ def relax(
     max_depth: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     on_round=None,
-) -> DataFrame:
-    """Relax labels over weighted edges until no label improves.
+    max_rounds: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Relax labels over weighted edges until no label improves or ``max_rounds`` pass.
 
     ``edges`` has ``src, dst, w``; ``cands`` and ``labels`` have
-    ``v, depth, root, root_id``. Returns the final label table (its
-    ``changed`` column is false everywhere). ``on_round(i, table)`` is called
-    with the label table written by each completed round.
+    ``v, depth, root, root_id``. Returns the label table (with ``changed``
+    marking the labels the last round improved) and the number of them;
+    0 means the labels are final. ``on_round(i, table)`` is called with the
+    label table written by each completed round.
     """
     if max_depth is not None:
         cands = cands.where(F.col("depth") <= max_depth)
     table, n = _merge(scratch, labels, best_labels(cands, per_root), per_root, "labels-0")
     rounds = 0
-    while n > 0:
+    while n > 0 and (max_rounds is None or rounds < max_rounds):
         if on_round is not None:
             on_round(rounds, table)
         rounds += 1
@@ -121,7 +123,50 @@ def relax(
         if max_depth is not None:
             nxt = nxt.where(F.col("depth") <= max_depth)
         table, n = _merge(scratch, table.drop("changed"), best_labels(nxt, per_root), per_root, f"labels-{rounds}")
-    return table
+    return table, n
+
+
+def relax(scratch: Scratch, edges: DataFrame, cands: DataFrame, labels: DataFrame | None = None, **kw) -> DataFrame:
+    """Relax labels until no label improves; returns the final label table."""
+    return relax_rounds(scratch, edges, cands, labels, **kw)[0]
+
+
+def update_labels(
+    scratch: Scratch,
+    links: DataFrame,
+    cands: DataFrame,
+    labels: DataFrame | None,
+    *,
+    plain_rounds: int = 6,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Improve ``labels`` with new candidates over unit-length ``links`` (``src, dst``).
+
+    Most updates settle within a few rounds of plain relaxation. When one
+    does not (a long chain arrived), the labels reached so far, which are
+    upper bounds of the final ones, are finished on the contracted graph:
+    chains are resolved by pointer jumping, every core edge is relaxed once
+    from its anchor's current label, the core is relaxed to a fixpoint and
+    chain vertices take their anchor's label plus their distance. Roots
+    (depth 0) always stay in the core.
+    """
+    unit = links.select("src", "dst", F.lit(1).alias("w"))
+    table, n = relax_rounds(scratch, unit, cands, labels, broadcast_rows=broadcast_rows, max_rounds=plain_rounds)
+    current = table.select("v", *LABEL)
+    if n == 0:
+        return current
+    e = links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    e = scratch.materialize(e, "edges")
+    chains, core_edges = contract_chains(scratch, e, current.where(F.col("depth") == 0).select("v"))
+    core_now = current.join(chains.select("v"), "v", "left_anti")
+    start = core_edges.join(core_now.withColumnRenamed("v", "src"), "src").select(
+        F.col("dst").alias("v"), (F.col("depth") + F.col("w")).alias("depth"), "root", "root_id"
+    )
+    core = relax(scratch, core_edges, start, core_now, broadcast_rows=broadcast_rows).select("v", *LABEL)
+    expanded = chains.join(core.withColumnRenamed("v", "anchor"), "anchor").select(
+        "v", (F.col("depth") + F.col("w")).alias("depth"), "root", "root_id"
+    )
+    return scratch.materialize(core.unionByName(expanded), "labels-final")
 
 
 def contract_chains(scratch: Scratch, edges: DataFrame, anchors: DataFrame):

@@ -154,6 +154,13 @@ def merge_entity_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.merge_entity_folders(spark, old_folder, new.entities)
 
 
+def incremental_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply ``nt_lines`` one UTC day of deliveries at a time; returns the final assignment."""
+    from rdfsplit.plans.incremental import incremental_partition as run
+
+    return run(spark, tables.nt_lines(spark, tables_dir), fresh_output_path(spark, "incremental-state"))
+
+
 # reference SQL -------------------------------------------------------------
 
 _ROUNDTRIP_EDGES_SQL = """SELECT src, dst, subject, predicate, object, tag, edge_id FROM edge_rows
