@@ -270,3 +270,8 @@ closure AS (
     GROUP BY e.dst)
   SELECT term, hops FROM r)
 SELECT term, hops FROM closure"""
+ENTITY_FILE_LINES_SQL = f"""WITH {REACH_CTE_SQL}
+SELECT split_part(rtrim(graph, '/'), '/', -1) || '.nq' AS file_name,
+       {_RENDER.format('subject')} || ' <' || predicate || '> ' || {_RENDER.format('object')} || ' '
+       || {_RENDER.format('graph')} || ' .' AS line
+FROM quads WHERE graph IS NOT NULL"""

@@ -317,7 +317,7 @@ def upsert_entity_folder(spark: SparkSession, folder: str, new_folder: str) -> D
     entity_files.write_entity_files(rewrite, staging)
     staged = entity_files.read_entity_files(spark, staging).select("file_name").distinct()
     emptied = [r["file_name"] for r in touched.join(staged, "file_name", "left_anti").toLocalIterator()]
-    entity_files.publish_files(staging, folder)
+    entity_files.publish_files(spark, staging, folder)
     entity_files.remove_files(folder, emptied)
     return rewrite
 
