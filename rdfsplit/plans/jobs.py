@@ -39,6 +39,8 @@ class LabelCounts:
 
     n_edges: int
     n_assigned: int
+    tables_reused: int = 0
+    tables_computed: int = 0
 
     @property
     def n_unassigned(self) -> int:
@@ -155,7 +157,7 @@ def label_graph_job(
             raise FileExistsError(f"incomplete staged output, remove it to rerun: {staged}")
         textio.write_id_quads(quads, staged)
     written = textio.read_id_quads(spark, staged)
-    counts = LabelCounts(graph.clean_edges(edges).count(), written.count())
+    counts = LabelCounts(graph.clean_edges(edges).count(), written.count(), scratch.reused, scratch.computed)
     _rename(spark, staged, quads_path)
     return counts
 

@@ -133,6 +133,20 @@ def encode_edges(spark: SparkSession, tables_dir: str, marker: str = DEFAULT_MAR
     return encoding.encode_edges(_tag_triples(statements(spark, tables_dir), marker))
 
 
+def ntriples_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements rendered as canonical N-Triples lines and parsed again.
+
+    The second parse must give back the first one's terms; the rendered
+    line is returned beside them.
+    """
+    rendered = statements(spark, tables_dir).select(
+        terms.ntriples_line(F.col("subject"), F.col("predicate"), F.col("object")).alias("value")
+    )
+    return lines.parse_triples(rendered, "error", keep=("value",)).select(
+        "subject", "predicate", "object", F.col("value").alias("line")
+    )
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct terms, to size dictionaries before encoding."""
     return sketches.approx_distinct_terms(statements(spark, tables_dir))
@@ -213,3 +227,8 @@ DISTINCT_TERMS_SQL = f"WITH {CLASSIFIED_LINES_SQL} SELECT subject AS term FROM s
 LATEST_DELIVERY_LINES_SQL = """
 SELECT DISTINCT n.file_name, n.line_no, n.value, n.extracted_at, n.received_at FROM nt_lines n
 JOIN (SELECT file_name, max(received_at) AS received_at FROM nt_lines GROUP BY file_name) l USING (file_name, received_at)"""
+_RENDER_SQL = "CASE WHEN starts_with({0}, '\"') OR starts_with({0}, '_:') THEN {0} ELSE '<' || {0} || '>' END"
+NTRIPLES_ROUNDTRIP_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT subject, predicate, object,
+       {_RENDER_SQL.format('subject')} || ' <' || predicate || '> ' || {_RENDER_SQL.format('object')} || ' .' AS line
+FROM st"""
