@@ -65,8 +65,10 @@ def propagate_ownership(
     final step rather than searched.
     """
     e = real_edges(edges)
-    links = e.where(~terms.is_literal(F.col("object"))).select("src", "dst")
-    leaf_links = e.where(terms.is_literal(F.col("object"))).select("src", "dst")
+    # An edge whose object text is missing still links two ids: it is searched like any other.
+    leaf = F.coalesce(terms.is_literal(F.col("object")), F.lit(False))
+    links = e.where(~leaf).select("src", "dst")
+    leaf_links = e.where(leaf).select("src", "dst")
     labels = ownership.propagate_ownership(
         scratch,
         links,
