@@ -171,16 +171,17 @@ def label_edges_resumable(scratch: Scratch, edges: DataFrame, roots: DataFrame,
 
 
 def entity_lines(attached: DataFrame, roots: DataFrame, on_unassigned: str = "drop") -> DataFrame:
-    """``file_name, line`` of every owned edge; unowned edges dropped or fatal."""
+    """``file_name, line`` of every owned edge; unowned edges dropped or fatal.
+
+    With ``on_unassigned='error'`` the job fails before anything is written
+    when some statement has no owner (found by a one-row probe).
+    """
     if on_unassigned not in ON_UNASSIGNED:
         raise ValueError(f"on_unassigned must be one of {ON_UNASSIGNED}")
     if on_unassigned == "error":
-        attached = attached.where(
-            F.when(
-                F.col("root_id").isNull(),
-                F.raise_error(F.concat(F.lit("statement without owner: "), F.col("subject"))),
-            ).isNull()
-        )
+        orphan = attached.where(F.col("root_id").isNull()).select("subject").limit(1).collect()
+        if orphan:
+            raise ValueError(f"statement without owner: subject {orphan[0]['subject']}")
     named = graph.resolve_graph_names(attached.where(F.col("root_id").isNotNull()), roots)
     return nquad_lines(named)
 
