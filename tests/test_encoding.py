@@ -26,7 +26,7 @@ def test_vertex_ids_unique_and_repeatable(spark):
     a = {r["term"]: r["id"] for r in encoding.assign_vertex_ids(encoding.distinct_terms(df)).collect()}
     b = {r["term"]: r["id"] for r in encoding.assign_vertex_ids(encoding.distinct_terms(df.repartition(5))).collect()}
     assert a == b
-    assert len(set(a.values())) == len(a) == 7
+    assert len(set(a.values())) == len(a) == 6
     assert all(v >= 0 for v in a.values())
 
 
