@@ -169,7 +169,17 @@ def update_labels(
     return scratch.materialize(core.unionByName(expanded), "labels-final")
 
 
-def contract_chains(scratch: Scratch, edges: DataFrame, anchors: DataFrame):
+def _jump(ptr: DataFrame) -> DataFrame:
+    """One pointer-doubling step: unresolved vertices take their target's pointer."""
+    todo = ptr.where(~F.col("done"))
+    hop = ptr.select(F.col("v").alias("a"), F.col("a").alias("a2"), F.col("w").alias("w2"), F.col("done").alias("done2"))
+    moved = todo.join(hop, "a").select(
+        "v", F.col("a2").alias("a"), (F.col("w") + F.col("w2")).alias("w"), F.col("done2").alias("done")
+    )
+    return ptr.where("done").unionByName(moved)
+
+
+def contract_chains(scratch: Scratch, edges: DataFrame, anchors: DataFrame, jumps_per_round: int = 2):
     """Split a graph into chain vertices and a weighted core graph.
 
     ``edges`` holds distinct ``src, dst`` pairs without self-loops;
@@ -179,6 +189,12 @@ def contract_chains(scratch: Scratch, edges: DataFrame, anchors: DataFrame):
     an anchor ``w`` hops up, and core edges are ``src, dst, w`` between core
     vertices. Vertices on predecessor cycles with no way in are unreachable
     and left out of both.
+
+    Each written round applies ``jumps_per_round`` doubling steps (the plan
+    reuses the shuffle they share), so a chain of length L takes about
+    log2(L) / jumps_per_round rounds. The loop stops when a round resolves
+    nothing: while a chain with an anchor remains, every doubling step
+    resolves at least one of its vertices.
     """
     indeg = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("k"), F.min("src").alias("p"))
     single = (
@@ -186,28 +202,21 @@ def contract_chains(scratch: Scratch, edges: DataFrame, anchors: DataFrame):
         .select(F.col("dst").alias("v"), F.col("p").alias("a"))
         .join(anchors.select("v"), "v", "left_anti")
     )
-    single = scratch.materialize(single, "single")
-    ptr = single.join(single.select(F.col("v").alias("a"), F.lit(True).alias("a_single")), "a", "left").select(
+    first = single.join(single.select(F.col("v").alias("a"), F.lit(True).alias("a_single")), "a", "left").select(
         "v", "a", F.lit(1).cast("int").alias("w"), F.col("a_single").isNull().alias("done")
     )
-    ptr, n = scratch.materialize_count(ptr, "chains-0", ~F.col("done"))
+    ptr, n = scratch.materialize_count(first, "chains-0", ~F.col("done"))
     prev = None
     step_no = 0
-    while True:
-        if n == 0 or n == prev:
-            break
+    while n > 0 and n != prev:
         prev = n
         step_no += 1
-        todo = ptr.where(~F.col("done"))
-        hop = ptr.select(
-            F.col("v").alias("a"), F.col("a").alias("a2"), F.col("w").alias("w2"), F.col("done").alias("done2")
-        )
-        moved = todo.join(hop, "a").select(
-            "v", F.col("a2").alias("a"), (F.col("w") + F.col("w2")).alias("w"), F.col("done2").alias("done")
-        )
-        ptr, n = scratch.materialize_count(ptr.where("done").unionByName(moved), f"chains-{step_no}", ~F.col("done"))
+        nxt = ptr
+        for _ in range(jumps_per_round):
+            nxt = _jump(nxt)
+        ptr, n = scratch.materialize_count(nxt, f"chains-{step_no}", ~F.col("done"))
     chains = ptr.where("done").select("v", F.col("a").alias("anchor"), "w")
-    into_core = edges.join(single.select(F.col("v").alias("dst")), "dst", "left_anti")
+    into_core = edges.join(ptr.select(F.col("v").alias("dst")), "dst", "left_anti")
     via = into_core.join(
         ptr.select(F.col("v").alias("src"), F.col("a").alias("anchor"), F.col("w").alias("w0"), "done"), "src", "left"
     )

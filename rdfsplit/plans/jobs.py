@@ -252,12 +252,13 @@ def split_into_entity_files(
     per root) and ``manifest``.
     """
     refuse_existing(spark, folder)
-    quarantine = lines.malformed_lines(raw_lines)
-    quarantine.write.parquet(f"{folder}/quarantine")
-    n_malformed = spark.read.parquet(f"{folder}/quarantine").count()
-    statements = lines.parse_triples(raw_lines, "drop")
     scratch = Scratch(spark, "split")
-    statements = scratch.materialize(statements, "statements")
+    # One parse of every line: statements and malformed lines come out of the same pass.
+    keep = tuple(c for c in raw_lines.columns if c != "value")
+    tagged = scratch.materialize(lines.split_statements_and_malformed(raw_lines, keep), "lines")
+    tagged.where(F.col("kind") == lines.MALFORMED).select(*keep, "value").write.parquet(f"{folder}/quarantine")
+    n_malformed = spark.read.parquet(f"{folder}/quarantine").count()
+    statements = tagged.where(F.col("kind") == lines.STATEMENT).select("subject", "predicate", "object")
     edges, _ = encode_statements(statements, marker)
     edges = scratch.materialize(edges, "edges")
     textio.write_edge_table(edges, f"{folder}/edges")
