@@ -56,7 +56,7 @@ def propagate_ownership(
     roots: DataFrame,
     *,
     max_depth: int | None = None,
-    broadcast_rows: int = ownership.DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = ownership.DEFAULT_BROADCAST_BYTES,
     on_round=None,
 ) -> DataFrame:
     """``id, root_id, root, depth`` for every owned vertex of an edge table.
@@ -75,7 +75,7 @@ def propagate_ownership(
         registered_roots(edges, roots),
         leaf_links=leaf_links,
         max_depth=max_depth,
-        broadcast_rows=broadcast_rows,
+        broadcast_bytes=broadcast_bytes,
         on_round=on_round,
     )
     return labels.select(F.col("v").alias("id"), "root_id", "root", "depth")

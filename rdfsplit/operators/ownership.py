@@ -30,9 +30,9 @@ resumed with more edges or roots (see ``plans.incremental``).
 
 Every round writes its state under the session's checkpoint folder, which
 cuts the lineage and survives the loss of executors. The driver only learns
-row counts. A frontier is broadcast only when its row count is below
-``broadcast_rows``; larger ones are joined with a shuffle and adaptive skew
-handling. Hot keys (vertices with millions of in-edges, roots with millions
+row counts and sizes. A frontier is broadcast only when its measured size
+is below ``broadcast_bytes``; larger ones are joined with a shuffle and
+adaptive skew handling. Hot keys (vertices with millions of in-edges, roots with millions
 of out-edges) are absorbed by map-side partial aggregation of the
 ``groupBy`` steps.
 """
@@ -44,7 +44,9 @@ from pyspark.sql import functions as F
 
 from rdfsplit.session import Scratch
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# A frontier is broadcast to every task only when its rows, as measured
+# while it was written, hold at most this many bytes.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 LABEL = ("depth", "root", "root_id")
 
 
@@ -59,8 +61,13 @@ def best_labels(cands: DataFrame, per_root: bool) -> DataFrame:
     return cands.groupBy("v").agg(F.min(_label()).alias("b")).select("v", "b.*")
 
 
+def _row_bytes() -> Column:
+    """An upper estimate of a frontier row's size in a broadcast table."""
+    return F.octet_length(F.col("v").cast("string")) + F.coalesce(F.octet_length("root"), F.lit(0)) + F.lit(32)
+
+
 def _merge(scratch: Scratch, labels: DataFrame | None, cands: DataFrame, per_root: bool, name: str):
-    """Merge candidate labels; returns the new table (with ``changed``) and the changed count."""
+    """Merge candidate labels; returns the new table (with ``changed``), the changed count and their bytes."""
     if labels is None:
         out = cands.select("v", *LABEL, F.lit(True).alias("changed"))
     elif per_root:
@@ -83,7 +90,8 @@ def _merge(scratch: Scratch, labels: DataFrame | None, cands: DataFrame, per_roo
         out = j.select(
             "v", F.when(better, F.col("l1")).otherwise(F.col("l0")).alias("l"), better.alias("changed")
         ).select("v", "l.*", "changed")
-    return scratch.materialize_count(out, name, F.col("changed"))
+    table, (n, size) = scratch.materialize_stats(out, name, F.col("changed"), _row_bytes())
+    return table, n, size
 
 
 def relax_rounds(
@@ -94,7 +102,7 @@ def relax_rounds(
     *,
     per_root: bool = False,
     max_depth: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     on_round=None,
     max_rounds: int | None = None,
 ) -> tuple[DataFrame, int]:
@@ -108,21 +116,21 @@ def relax_rounds(
     """
     if max_depth is not None:
         cands = cands.where(F.col("depth") <= max_depth)
-    table, n = _merge(scratch, labels, best_labels(cands, per_root), per_root, "labels-0")
+    table, n, size = _merge(scratch, labels, best_labels(cands, per_root), per_root, "labels-0")
     rounds = 0
     while n > 0 and (max_rounds is None or rounds < max_rounds):
         if on_round is not None:
             on_round(rounds, table)
         rounds += 1
         frontier = table.where("changed").select(F.col("v").alias("src"), *LABEL)
-        if n <= broadcast_rows:
+        if size <= broadcast_bytes:
             frontier = F.broadcast(frontier)
         nxt = edges.join(frontier, "src").select(
             F.col("dst").alias("v"), (F.col("depth") + F.col("w")).alias("depth"), "root", "root_id"
         )
         if max_depth is not None:
             nxt = nxt.where(F.col("depth") <= max_depth)
-        table, n = _merge(scratch, table.drop("changed"), best_labels(nxt, per_root), per_root, f"labels-{rounds}")
+        table, n, size = _merge(scratch, table.drop("changed"), best_labels(nxt, per_root), per_root, f"labels-{rounds}")
     return table, n
 
 
@@ -138,7 +146,7 @@ def update_labels(
     labels: DataFrame | None,
     *,
     plain_rounds: int = 6,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Improve ``labels`` with new candidates over unit-length ``links`` (``src, dst``).
 
@@ -151,7 +159,7 @@ def update_labels(
     (depth 0) always stay in the core.
     """
     unit = links.select("src", "dst", F.lit(1).alias("w"))
-    table, n = relax_rounds(scratch, unit, cands, labels, broadcast_rows=broadcast_rows, max_rounds=plain_rounds)
+    table, n = relax_rounds(scratch, unit, cands, labels, broadcast_bytes=broadcast_bytes, max_rounds=plain_rounds)
     current = table.select("v", *LABEL)
     if n == 0:
         return current
@@ -162,7 +170,7 @@ def update_labels(
     start = core_edges.join(core_now.withColumnRenamed("v", "src"), "src").select(
         F.col("dst").alias("v"), (F.col("depth") + F.col("w")).alias("depth"), "root", "root_id"
     )
-    core = relax(scratch, core_edges, start, core_now, broadcast_rows=broadcast_rows).select("v", *LABEL)
+    core = relax(scratch, core_edges, start, core_now, broadcast_bytes=broadcast_bytes).select("v", *LABEL)
     expanded = chains.join(core.withColumnRenamed("v", "anchor"), "anchor").select(
         "v", (F.col("depth") + F.col("w")).alias("depth"), "root", "root_id"
     )
@@ -241,7 +249,7 @@ def shortest_labels(
     *,
     per_root: bool = False,
     max_depth: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     on_round=None,
 ) -> DataFrame:
     """Best ``(depth, root, root_id)`` label of every vertex reachable from a seed.
@@ -262,7 +270,7 @@ def shortest_labels(
         start,
         per_root=per_root,
         max_depth=max_depth,
-        broadcast_rows=broadcast_rows,
+        broadcast_bytes=broadcast_bytes,
         on_round=on_round,
     ).drop("changed")
     expanded = chains.join(core.withColumnRenamed("v", "anchor"), "anchor").select(
@@ -290,7 +298,7 @@ def propagate_ownership(
     leaf_links: DataFrame | None = None,
     per_root: bool = False,
     max_depth: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     on_round=None,
 ) -> DataFrame:
     """Owner of every vertex reachable from a root.
@@ -309,7 +317,7 @@ def propagate_ownership(
         roots,
         per_root=per_root,
         max_depth=max_depth,
-        broadcast_rows=broadcast_rows,
+        broadcast_bytes=broadcast_bytes,
         on_round=on_round,
     )
     if leaf_links is not None:

@@ -73,16 +73,33 @@ class Scratch:
 
     def materialize_count(self, df: DataFrame, name: str, where: Column | None = None) -> tuple[DataFrame, int]:
         """Write ``df`` and count its rows (or those matching ``where``) in the same job."""
-        metric = F.count_if(where) if where is not None else F.count(F.lit(1))
+        out, stats = self.materialize_stats(df, name, where)
+        return out, stats[0]
+
+    def materialize_stats(
+        self, df: DataFrame, name: str, where: Column | None = None, size: Column | None = None
+    ) -> tuple[DataFrame, tuple[int, int]]:
+        """Write ``df``; return it with the count and the summed ``size`` of the rows matching ``where``.
+
+        Both figures are observed while the table is written, so they cost
+        no extra pass.
+        """
+        keep = where if where is not None else F.lit(True)
+        metrics = [
+            F.count_if(keep).alias("n"),
+            F.coalesce(F.sum(F.when(keep, size if size is not None else F.lit(0))), F.lit(0)).alias("bytes"),
+        ]
         target = self.path(name)
         if self._done(target):
             self.reused += 1
             out = self.spark.read.schema(df.schema).parquet(target)
-            return out, int(out.agg(metric.alias("n")).first()["n"])
+            r = out.agg(*metrics).first()
+            return out, (int(r["n"]), int(r["bytes"]))
         obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-        df.observe(obs, metric.alias("n")).write.mode("overwrite" if self.resumable else "errorifexists").parquet(target)
+        df.observe(obs, *metrics).write.mode("overwrite" if self.resumable else "errorifexists").parquet(target)
         self.computed += 1
-        return self.spark.read.schema(df.schema).parquet(target), int(obs.get["n"])
+        got = obs.get
+        return self.spark.read.schema(df.schema).parquet(target), (int(got["n"]), int(got["bytes"]))
 
 
 def fresh_output_path(spark: SparkSession, name: str) -> str:
