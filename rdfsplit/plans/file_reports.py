@@ -161,6 +161,13 @@ def incremental_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, tables.nt_lines(spark, tables_dir), fresh_output_path(spark, "incremental-state"))
 
 
+def ownership_changes_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day of ``nt_lines``: statements added, statements moved, roots touched."""
+    from rdfsplit.plans.incremental import ownership_changes_by_delivery as run
+
+    return run(spark, tables.nt_lines(spark, tables_dir), fresh_output_path(spark, "incremental-state"))
+
+
 # reference SQL -------------------------------------------------------------
 
 _ROUNDTRIP_EDGES_SQL = """SELECT src, dst, subject, predicate, object, tag, edge_id FROM edge_rows
