@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from rdfsplit.functions import terms
 from rdfsplit.plans import jobs
-from rdfsplit.plans.entity_reports import partition_by_entity
+from rdfsplit.plans.edge_table_reports import EDGE_CTE_SQL
+from rdfsplit.plans.entity_reports import ENTITY_FILE_LINES_SQL, REACH_CTE_SQL, partition_by_entity
+from rdfsplit.plans.statement_reports import BLANK_RE2, LITERAL_RE2
 from rdfsplit.session import Scratch, fresh_output_path
 from rdfsplit.sources import entity_files, tables, textio
 
@@ -175,3 +177,43 @@ WHERE src IS NOT NULL AND dst IS NOT NULL AND edge_id IS NOT NULL"""
 EDGE_TABLE_ROUNDTRIP_SQL = _ROUNDTRIP_EDGES_SQL
 ROOT_TABLE_ROUNDTRIP_SQL = "SELECT root_id, root FROM root_rows"
 WRITE_ENTITY_FILES_SQL = "SELECT file_name, line FROM nq_lines"
+
+# An exported line in RE2: subject, predicate, object, graph IRI, final dot.
+QUAD_RE2 = (
+    r'^\s*(?:<([^\s<>"]*)>|(' + BLANK_RE2 + r'))\s*<([^\s<>"]*)>\s*(?:<([^\s<>"]*)>|('
+    + BLANK_RE2 + "|" + LITERAL_RE2 + r'))\s*<([^\s<>"]*)>\s*(\.)\s*(?:#.*)?$'
+)
+_QUADS_CTE_SQL = f"""nq AS (
+  SELECT file_name, line, g.dot = '.' AS ok, g.si || g.sb AS subject, g.p AS predicate, g.oi || g.ol AS object, g.g AS graph
+  FROM (SELECT *, regexp_extract(line, '{QUAD_RE2}', ['si', 'sb', 'p', 'oi', 'ol', 'g', 'dot']) AS g FROM nq_lines))"""
+READ_ENTITY_FILES_SQL = f"WITH {_QUADS_CTE_SQL} SELECT file_name, subject, predicate, object, graph FROM nq WHERE ok"
+_GRAPH_OF_LINE_SQL = "CASE WHEN regexp_matches(line, '<([^<>]*)>\\s*\\.\\s*$') THEN regexp_extract(line, '<([^<>]*)>\\s*\\.\\s*$', 1) END"
+VALIDATE_ENTITY_FILES_SQL = f"""WITH {_QUADS_CTE_SQL}
+SELECT file_name, line, ok AS valid,
+       coalesce(file_name = split_part(rtrim({_GRAPH_OF_LINE_SQL}, '/'), '/', -1) || '.nq', false) AS name_ok
+FROM nq"""
+EXPORT_DIFF_SQL = f"""WITH {REACH_CTE_SQL}, {_QUADS_CTE_SQL},
+old AS (SELECT DISTINCT subject, predicate, object, graph FROM nq WHERE ok),
+new AS (SELECT DISTINCT subject, predicate, object, graph FROM quads WHERE graph IS NOT NULL),
+both_ AS (SELECT coalesce(o.graph, n.graph) AS graph, o.subject IS NOT NULL AS in_old, n.subject IS NOT NULL AS in_new
+          FROM old o FULL OUTER JOIN new n
+          ON o.subject = n.subject AND o.predicate = n.predicate AND o.object = n.object AND o.graph = n.graph)
+SELECT graph, count(*) FILTER (WHERE in_old) AS n_old, count(*) FILTER (WHERE in_new) AS n_new,
+       count(*) FILTER (WHERE in_old AND in_new) AS n_common
+FROM both_ GROUP BY graph"""
+_RENDER_SQL = "CASE WHEN starts_with({0}, '\"') OR starts_with({0}, '_:') THEN {0} ELSE '<' || {0} || '>' END"
+EXPORT_ENTITIES_SQL = f"""WITH {EDGE_CTE_SQL}
+SELECT split_part(rtrim(r.root, '/'), '/', -1) || '.nq' AS file_name,
+       {_RENDER_SQL.format('e.subject')} || ' <' || e.predicate || '> ' || {_RENDER_SQL.format('e.object')} || ' '
+       || {_RENDER_SQL.format('r.root')} || ' .' AS line
+FROM e JOIN quads q USING (edge_id) JOIN (SELECT DISTINCT ON (root_id) * FROM root_rows) r ON q.root_id = r.root_id"""
+ENTITY_FILE_MANIFEST_SQL = f"""WITH files AS ({ENTITY_FILE_LINES_SQL})
+SELECT file_name, count(*) AS n_lines,
+       count(DISTINCT regexp_extract(line, '<([^<>]*)>\\s*\\.\\s*$', 1)) AS n_graphs
+FROM files GROUP BY file_name"""
+MERGE_ENTITY_EXPORTS_SQL = f"""WITH new AS ({ENTITY_FILE_LINES_SQL}),
+new_graphs AS (SELECT DISTINCT regexp_extract(line, '<([^<>]*)>\\s*\\.\\s*$', 1) AS g FROM new),
+old AS (SELECT file_name, line, {_GRAPH_OF_LINE_SQL} AS g FROM nq_lines)
+SELECT file_name, line FROM new
+UNION ALL
+SELECT file_name, line FROM old WHERE g IS NULL OR g NOT IN (SELECT g FROM new_graphs)"""

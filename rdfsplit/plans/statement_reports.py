@@ -169,11 +169,11 @@ def latest_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB over views named after the stored tables). The
 # statement grammar is the same as the Spark parser's, written for RE2,
 # which has no possessive quantifiers or lookahead.
-_BLANK_RE2 = r'_:[^\s<>"]*[^\s<>".]'
-_LITERAL_RE2 = r'"(?:[^"\\]|\\.)*"(?:\^\^<[^\s<>"]*>|@[A-Za-z]+(?:-[A-Za-z0-9]+)*)?'
+BLANK_RE2 = r'_:[^\s<>"]*[^\s<>".]'
+LITERAL_RE2 = r'"(?:[^"\\]|\\.)*"(?:\^\^<[^\s<>"]*>|@[A-Za-z]+(?:-[A-Za-z0-9]+)*)?'
 STATEMENT_RE2 = (
-    r'^\s*(?:<([^\s<>"]*)>|(' + _BLANK_RE2 + r'))\s*<([^\s<>"]*)>\s*(?:<([^\s<>"]*)>|('
-    + _BLANK_RE2 + "|" + _LITERAL_RE2 + r'))\s*(?:(?:<[^\s<>"]*>|' + _BLANK_RE2 + r')\s*)?(\.)\s*(?:#.*)?$'
+    r'^\s*(?:<([^\s<>"]*)>|(' + BLANK_RE2 + r'))\s*<([^\s<>"]*)>\s*(?:<([^\s<>"]*)>|('
+    + BLANK_RE2 + "|" + LITERAL_RE2 + r'))\s*(?:(?:<[^\s<>"]*>|' + BLANK_RE2 + r')\s*)?(\.)\s*(?:#.*)?$'
 )
 SKIPPABLE_SQL = "(ltrim(value, ' ' || chr(9) || chr(13)) = '' OR starts_with(ltrim(value, ' ' || chr(9) || chr(13)), '#'))"
 CLASSIFIED_LINES_SQL = f"""
