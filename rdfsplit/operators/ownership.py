@@ -67,27 +67,36 @@ def _row_bytes() -> Column:
 
 
 def _merge(scratch: Scratch, labels: DataFrame | None, cands: DataFrame, per_root: bool, name: str):
-    """Merge candidate labels; returns the new table (with ``changed``), the changed count and their bytes."""
-    if labels is None:
-        out = cands.select("v", *LABEL, F.lit(True).alias("changed"))
-    elif per_root:
-        cur = labels.select("v", "root", F.col("depth").alias("d0"), F.col("root_id").alias("i0"))
-        new = cands.select("v", "root", F.col("depth").alias("d1"), F.col("root_id").alias("i1"))
-        j = cur.join(new, ["v", "root"], "full_outer")
+    """Merge candidate labels into the label table in one aggregation.
+
+    Old labels and candidates are unioned and grouped by vertex (or vertex
+    and root): one shuffle, with map-side combining of repeated candidates.
+    Returns the new table (``changed`` marks improved labels), the number
+    of changed labels and their size in bytes.
+    """
+    new = cands.select("v", *LABEL, F.lit(False).alias("old"))
+    both = new if labels is None else labels.select("v", *LABEL, F.lit(True).alias("old")).unionByName(new)
+    if per_root:
+        agg = both.groupBy("v", "root").agg(
+            F.min(F.when(F.col("old"), F.col("depth"))).alias("d0"),
+            F.min(F.when(~F.col("old"), F.col("depth"))).alias("d1"),
+            F.min("root_id").alias("root_id"),
+        )
         better = F.col("d1").isNotNull() & (F.col("d0").isNull() | (F.col("d1") < F.col("d0")))
-        out = j.select(
+        out = agg.select(
             "v",
             F.when(better, F.col("d1")).otherwise(F.col("d0")).alias("depth"),
             "root",
-            F.coalesce("i0", "i1").alias("root_id"),
+            "root_id",
             better.alias("changed"),
         )
     else:
-        cur = labels.select("v", _label().alias("l0"))
-        new = cands.select("v", _label().alias("l1"))
-        j = cur.join(new, "v", "full_outer")
+        agg = both.groupBy("v").agg(
+            F.min(F.when(F.col("old"), _label())).alias("l0"),
+            F.min(F.when(~F.col("old"), _label())).alias("l1"),
+        )
         better = F.col("l1").isNotNull() & (F.col("l0").isNull() | (F.col("l1") < F.col("l0")))
-        out = j.select(
+        out = agg.select(
             "v", F.when(better, F.col("l1")).otherwise(F.col("l0")).alias("l"), better.alias("changed")
         ).select("v", "l.*", "changed")
     table, (n, size) = scratch.materialize_stats(out, name, F.col("changed"), _row_bytes())
@@ -116,7 +125,7 @@ def relax_rounds(
     """
     if max_depth is not None:
         cands = cands.where(F.col("depth") <= max_depth)
-    table, n, size = _merge(scratch, labels, best_labels(cands, per_root), per_root, "labels-0")
+    table, n, size = _merge(scratch, labels, cands, per_root, "labels-0")
     rounds = 0
     while n > 0 and (max_rounds is None or rounds < max_rounds):
         if on_round is not None:
@@ -130,7 +139,7 @@ def relax_rounds(
         )
         if max_depth is not None:
             nxt = nxt.where(F.col("depth") <= max_depth)
-        table, n, size = _merge(scratch, table.drop("changed"), best_labels(nxt, per_root), per_root, f"labels-{rounds}")
+        table, n, size = _merge(scratch, table.drop("changed"), nxt, per_root, f"labels-{rounds}")
     return table, n
 
 
