@@ -166,3 +166,16 @@ def test_label_job_resumes_after_a_stop(spark, tmp_folder):
     assert (counts.n_edges, counts.n_assigned, counts.n_unassigned) == (33, 33, 0)
     with pytest.raises(FileExistsError):
         jobs.label_graph_job(*args)
+
+
+def test_a_hot_file_is_sorted_in_chunks_and_joined(spark, tmp_folder):
+    hot = [("hot.nq", f"line {i:05d}") for i in range(3000)]
+    rest = [("a.nq", "x"), ("z.nq", "y"), ("z.nq", "w")]
+    df = spark.createDataFrame(hot[::-1] + rest, "file_name string, line string")
+    out = f"{tmp_folder}/entities"
+    entity_files.write_entity_files(df, out, partitions=8)
+    assert sorted(os.listdir(out)) == ["a.nq", "hot.nq", "z.nq"]
+    with open(f"{out}/hot.nq") as f:
+        assert f.read().splitlines() == [line for _, line in hot]
+    with open(f"{out}/z.nq") as f:
+        assert f.read().splitlines() == ["w", "y"]
