@@ -66,9 +66,16 @@ def propagate_ownership(
     """
     e = real_edges(edges)
     # An edge whose object text is missing still links two ids: it is searched like any other.
-    leaf = F.coalesce(terms.is_literal(F.col("object")), F.lit(False))
-    links = e.where(~leaf).select("src", "dst")
-    leaf_links = e.where(leaf).select("src", "dst")
+    literal = F.coalesce(terms.is_literal(F.col("object")), F.lit(False))
+    inner = e.where(~literal).select("src", "dst")
+    # A literal target is a leaf only if its id appears nowhere else in the graph (in a
+    # consistent table that is always so); other literal edges are searched as well.
+    inner_ids = inner.select(F.explode(F.array("src", "dst")).alias("dst")).unionByName(
+        e.select(F.col("src").alias("dst"))
+    ).distinct()
+    lit_edges = e.where(literal).select("src", "dst")
+    leaf_links = lit_edges.join(inner_ids, "dst", "left_anti")
+    links = inner.unionByName(lit_edges.join(inner_ids, "dst", "left_semi"))
     labels = ownership.propagate_ownership(
         scratch,
         links,

@@ -206,7 +206,8 @@ EXPORT_ENTITIES_SQL = f"""WITH {EDGE_CTE_SQL}
 SELECT split_part(rtrim(r.root, '/'), '/', -1) || '.nq' AS file_name,
        {_RENDER_SQL.format('e.subject')} || ' <' || e.predicate || '> ' || {_RENDER_SQL.format('e.object')} || ' '
        || {_RENDER_SQL.format('r.root')} || ' .' AS line
-FROM e JOIN quads q USING (edge_id) JOIN (SELECT DISTINCT ON (root_id) * FROM root_rows) r ON q.root_id = r.root_id"""
+FROM e JOIN quads q USING (edge_id) JOIN (SELECT DISTINCT ON (root_id) * FROM root_rows) r ON q.root_id = r.root_id
+WHERE e.subject IS NOT NULL AND e.predicate IS NOT NULL AND e.object IS NOT NULL"""
 ENTITY_FILE_MANIFEST_SQL = f"""WITH files AS ({ENTITY_FILE_LINES_SQL})
 SELECT file_name, count(*) AS n_lines,
        count(DISTINCT regexp_extract(line, '<([^<>]*)>\\s*\\.\\s*$', 1)) AS n_graphs

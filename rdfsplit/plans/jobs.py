@@ -183,7 +183,9 @@ def entity_lines(attached: DataFrame, roots: DataFrame, on_unassigned: str = "dr
         if orphan:
             raise ValueError(f"statement without owner: subject {orphan[0]['subject']}")
     named = graph.resolve_graph_names(attached.where(F.col("root_id").isNotNull()), roots)
-    return nquad_lines(named)
+    # A row whose term text is missing cannot be written as a line; it is left out.
+    complete = F.col("subject").isNotNull() & F.col("predicate").isNotNull() & F.col("object").isNotNull()
+    return nquad_lines(named.where(complete & F.col("graph").isNotNull()))
 
 
 def nquad_lines(quads: DataFrame) -> DataFrame:
