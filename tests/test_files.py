@@ -108,6 +108,7 @@ def test_upsert_replaces_graphs_and_keeps_other_files(spark, tmp_folder):
 
 
 def test_split_job_writes_every_stage(spark, tmp_folder):
+    # Made-up extract lines for the test; the last one is broken on purpose.
     values = [
         "# extract",
         "<http://e/patient/1> <http://e/cdm#demography> <http://e/demo/1> .",

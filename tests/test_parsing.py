@@ -13,6 +13,7 @@ from .helpers import lines_df, triples_df
 
 TAB = "\t"
 
+# Made-up lines for the test, many malformed on purpose.
 # (line, expected object or None when the line is not a statement)
 PARSE_CASES = [
     ("<x:s> <x:p> <x:o> .", "x:o"),
