@@ -13,9 +13,16 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions of this module run inside Python workers; ship them by value
+# so that executors need pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HLL_RELATIVE_ERROR = 0.005
 QUANTILE_ACCURACY = 10000
 HEAVY_COUNTERS = 2000
