@@ -148,6 +148,19 @@ def entity_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{result.folder}/manifest")
 
 
+def entity_file_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and lines of every file of a fresh split, largest first in size.
+
+    Sizes are taken from the files as written (UTF-8 lines plus their line
+    breaks), to plan storage and spot the file that dominates export time.
+    """
+    result = jobs.split_into_entity_files(spark, tables.nt_lines(spark, tables_dir), fresh_output_path(spark, "split"))
+    files = entity_files.read_entity_files(spark, result.entities)
+    return files.groupBy("file_name").agg(
+        F.sum(F.octet_length("line") + 1).cast("long").alias("n_bytes"), F.count(F.lit(1)).alias("n_lines")
+    )
+
+
 def merge_entity_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert a fresh split into a copy of the older export; returns the merged folder's lines."""
     old_folder = fresh_output_path(spark, "old-export")
@@ -218,3 +231,5 @@ old AS (SELECT file_name, line, {_GRAPH_OF_LINE_SQL} AS g FROM nq_lines)
 SELECT file_name, line FROM new
 UNION ALL
 SELECT file_name, line FROM old WHERE g IS NULL OR g NOT IN (SELECT g FROM new_graphs)"""
+ENTITY_FILE_BYTES_SQL = f"""WITH files AS ({ENTITY_FILE_LINES_SQL})
+SELECT file_name, sum(octet_length(encode(line)) + 1)::BIGINT AS n_bytes, count(*) AS n_lines FROM files GROUP BY file_name"""

@@ -147,6 +147,25 @@ def ntriples_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def blank_node_scope_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank-node labels used in more than one extract file.
+
+    Blank-node labels are read as one node across all files of a read, so a
+    label reused by two extract files joins two unrelated records. One row
+    per such label: how many files use it and in how many statement rows.
+    """
+    st = statements(spark, tables_dir, keep=("file_name",))
+    uses = st.select("file_name", F.explode(F.array("subject", "object")).alias("label")).where(
+        terms.is_blank(F.col("label"))
+    )
+    per_file = uses.groupBy("label", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_file.groupBy("label")
+        .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").cast("long").alias("n_uses"))
+        .where(F.col("n_files") > 1)
+    )
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct terms, to size dictionaries before encoding."""
     return sketches.approx_distinct_terms(statements(spark, tables_dir))
@@ -232,3 +251,8 @@ NTRIPLES_ROUNDTRIP_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
 SELECT subject, predicate, object,
        {_RENDER_SQL.format('subject')} || ' <' || predicate || '> ' || {_RENDER_SQL.format('object')} || ' .' AS line
 FROM st"""
+BLANK_NODE_SCOPE_REPORT_SQL = f"""WITH {CLASSIFIED_LINES_SQL},
+uses AS (SELECT file_name, subject AS label FROM st WHERE starts_with(subject, '_:')
+         UNION ALL SELECT file_name, object FROM st WHERE starts_with(object, '_:'))
+SELECT label, count(DISTINCT file_name) AS n_files, count(*) AS n_uses FROM uses
+GROUP BY label HAVING count(DISTINCT file_name) > 1"""

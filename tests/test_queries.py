@@ -31,6 +31,7 @@ CASES = [
     (stmt_q.distinct_terms, stmt_q.DISTINCT_TERMS_SQL),
     (stmt_q.latest_delivery_lines, stmt_q.LATEST_DELIVERY_LINES_SQL),
     (stmt_q.ntriples_roundtrip, stmt_q.NTRIPLES_ROUNDTRIP_SQL),
+    (stmt_q.blank_node_scope_report, stmt_q.BLANK_NODE_SCOPE_REPORT_SQL),
     (entity_q.partition_by_entity, entity_q.PARTITION_BY_ENTITY_SQL),
     (entity_q.format_nquads, entity_q.FORMAT_NQUADS_SQL),
     (entity_q.file_name_collisions, entity_q.FILE_NAME_COLLISIONS_SQL),
