@@ -107,6 +107,7 @@ def encode_graph_job(
     edges = scratch.materialize(edges, "edges")
     textio.write_edge_table(edges, edges_path)
     textio.write_root_table(encoding.roots_of_edges(edges), roots_path)
+    scratch.cleanup()
     return textio.read_edge_table(spark, edges_path)
 
 
@@ -141,12 +142,15 @@ def label_graph_job(
     checkpoint root named after the arguments): every round's tables are
     committed there, and a rerun with the same arguments reuses them and
     continues after the last completed round. The quads are written to the
-    state folder and renamed to ``quads_path`` only when complete.
+    state folder and renamed to ``quads_path`` only when complete. A progress
+    folder this run created is removed after publishing; one left by an
+    earlier, stopped run is kept for its owner to remove.
     ``on_round(i, table)`` is called after each completed relaxation round.
     Input tables are tab-separated text, or Parquet with ``fmt='parquet'``.
     """
     refuse_existing(spark, quads_path)
     state = state_dir or label_state_dir(spark, edges_path, roots_path, quads_path)
+    fresh_state = not path_exists(spark, state)
     edges = _at_least(_read(spark, edges_path, textio.EDGE_SCHEMA, fmt), partitions)
     roots = _read(spark, roots_path, textio.ROOT_SCHEMA, fmt)
     scratch = Scratch(spark, "label", state_dir=state)
@@ -159,6 +163,9 @@ def label_graph_job(
     written = textio.read_id_quads(spark, staged)
     counts = LabelCounts(graph.clean_edges(edges).count(), written.count(), scratch.reused, scratch.computed)
     _rename(spark, staged, quads_path)
+    if fresh_state and state_dir is None:
+        # Progress made by this run is no longer needed once the quads are published.
+        scratch.cleanup()
     return counts
 
 
@@ -273,6 +280,7 @@ def split_into_entity_files(
         spark, f"{folder}/edges", f"{folder}/roots", f"{folder}/id_quads", f"{folder}/entities", partitions, on_unassigned
     )
     write_manifest(spark, f"{folder}/entities", f"{folder}/manifest")
+    scratch.cleanup()
     return SplitResult(folder, counts.n_edges, counts.n_assigned, counts.n_unassigned, n_malformed)
 
 

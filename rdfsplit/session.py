@@ -58,6 +58,14 @@ class Scratch:
         self._n += 1
         return f"{self.root}/{self._n:04d}-{name}"
 
+    def cleanup(self) -> None:
+        """Remove this run's folder of intermediate tables.
+
+        Call it only once nothing read from them is still needed, that is
+        after the job's outputs are written elsewhere.
+        """
+        delete_path(self.spark, self.root)
+
     def _done(self, target: str) -> bool:
         return self.resumable and path_exists(self.spark, f"{target}/_SUCCESS")
 
@@ -130,3 +138,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Recursively delete a folder this process created (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
