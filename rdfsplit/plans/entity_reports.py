@@ -108,6 +108,7 @@ def largest_entities(spark: SparkSession, tables_dir: str, k: int = LARGEST_COUN
     """The ``k`` roots with the most owned statements (a top-k report)."""
     sizes = entity_sizes(spark, tables_dir)
     top = sizes.orderBy(F.desc("n_statements"), F.asc("root")).limit(k)
+    # The top-k is taken per task first; this window only numbers the k rows kept.
     rank = F.row_number().over(Window.orderBy(F.desc("n_statements"), F.asc("root")))
     return top.select(rank.alias("rank"), "root", "n_statements")
 

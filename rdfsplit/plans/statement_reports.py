@@ -113,6 +113,7 @@ def hot_vertices(spark: SparkSession, tables_dir: str, k: int = HOT_VERTEX_COUNT
         F.count(F.lit(1)).alias("n_statements")
     )
     top = counts.orderBy(F.desc("n_statements"), F.asc("term")).limit(k)
+    # The top-k is taken per task first; this window only numbers the k rows kept.
     rank = F.row_number().over(Window.orderBy(F.desc("n_statements"), F.asc("term")))
     return top.select(rank.alias("rank"), "term", "n_statements")
 
