@@ -76,10 +76,12 @@ def propagate_ownership(
     lit_edges = e.where(literal).select("src", "dst")
     leaf_links = lit_edges.join(inner_ids, "dst", "left_anti")
     links = inner.unionByName(lit_edges.join(inner_ids, "dst", "left_semi"))
+    # The seeds are used by several steps of the labelling: written once.
+    seeds = scratch.materialize(registered_roots(edges, roots), "roots")
     labels = ownership.propagate_ownership(
         scratch,
         links,
-        registered_roots(edges, roots),
+        seeds,
         leaf_links=leaf_links,
         max_depth=max_depth,
         broadcast_bytes=broadcast_bytes,

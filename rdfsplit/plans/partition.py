@@ -59,7 +59,8 @@ def label_statements(
     st = statements.select("subject", "predicate", "object")
     if materialize:
         st = scratch.materialize(st, "statements")
-    roots = find_roots(st, marker)
+    # Used by several steps of the labelling: written once.
+    roots = scratch.materialize(find_roots(st, marker), "roots")
     seeds = roots.select(F.col("root").alias("v"), "root", F.lit(None).cast("long").alias("root_id"))
     links = st.where(~terms.is_literal(F.col("object"))).select(
         F.col("subject").alias("src"), F.col("object").alias("dst")
