@@ -35,6 +35,8 @@ FREQUENT_LIMIT = 1 << 20
 LOCAL_REPEATS = 3
 COUNT_WINDOW = 1 << 22
 ENTRIES_PER_BUCKET = 1 << 20
+#: Bits of the map that tells tasks which texts are wanted (16 MB at most).
+MAP_BITS = 1 << 27
 FRAGMENTS = 4
 
 
@@ -101,7 +103,7 @@ def _levels(grams: np.ndarray, frequent: np.ndarray, levels: np.ndarray) -> np.n
 
 
 def _prefix_entries(n: int, percent: int, buckets: int, frequent):
-    """Pack (n-gram, set id, size, position) of every set's prefix into one row per bucket and slice."""
+    """Pack (n-gram, set id, size) of every set's prefix into one row per bucket and slice."""
 
     def run(batches):
         for batch in batches:
@@ -119,14 +121,14 @@ def _prefix_entries(n: int, percent: int, buckets: int, frequent):
                 grams, level = grams[order], level[order]
                 position = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 inside = position <= np.repeat(sizes - (percent * sizes + 99) // 100, sizes)
-                grams, level, owner, position = grams[inside], level[inside], owner[inside], position[inside]
+                grams, level, owner = grams[inside], level[inside], owner[inside]
                 bucket = (grams >> np.uint64(33)).astype(np.int64)
                 # A frequent n-gram's entries are dealt over all buckets; they are kept whatever else is there.
                 bucket = np.where(level > 0, bucket + ids[owner] % buckets, bucket) % buckets
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
                 packed = {"bucket": bucket[order][cuts].astype(np.int32)}
-                columns = {"grams": grams, "ids": ids[owner], "sizes": sizes[owner].astype(np.int32), "positions": position.astype(np.int32), "levels": level}
+                columns = {"grams": grams, "ids": ids[owner], "sizes": sizes[owner].astype(np.int32), "levels": level}
                 for name, values in columns.items():
                     packed[name] = [x.tobytes() for x in np.split(values[order], cuts[1:])]
                 yield pa.RecordBatch.from_pydict(packed)
@@ -136,8 +138,8 @@ def _prefix_entries(n: int, percent: int, buckets: int, frequent):
 
 def _shared_entries(group: pd.DataFrame) -> pd.DataFrame:
     """Unpack a bucket, drop copies, and keep the n-grams that several sets have (or that are frequent)."""
-    kinds = {"grams": np.int64, "ids": np.int64, "sizes": np.int32, "positions": np.int32, "levels": np.uint8}
-    grams, ids, sizes, positions, levels = (np.frombuffer(b"".join(group[k]), kind) for k, kind in kinds.items())
+    kinds = {"grams": np.int64, "ids": np.int64, "sizes": np.int32, "levels": np.uint8}
+    grams, ids, sizes, levels = (np.frombuffer(b"".join(group[k]), kind) for k, kind in kinds.items())
     order = np.lexsort((ids, grams))
     grams, ids = grams[order], ids[order]
     new_gram = np.diff(grams, prepend=~grams[:1]) != 0
@@ -147,51 +149,71 @@ def _shared_entries(group: pd.DataFrame) -> pd.DataFrame:
     count = np.diff(np.append(first, len(grams)))
     keep = (np.repeat(count, count) > 1) | (levels[order] > 0)
     order = order[keep]
-    return pd.DataFrame({"gram": grams[keep], "sid": ids[keep], "size": sizes[order], "position": positions[order]})
+    return pd.DataFrame({"gram": grams[keep], "sid": ids[keep], "size": sizes[order]})
 
 
-def _fragment_rows(n: int, frequent):
-    """Each wanted set cut along the global order: (set id, size, fragment, n-grams)."""
+def _id_map(ids: DataFrame) -> np.ndarray:
+    """A bit for the low end of every id; a bounded filter that may let further ids through."""
+    n = ids.count()
+    bits = min(MAP_BITS, max(1 << 10, 1 << (16 * n).bit_length()))
+    at = F.col("id").bitwiseAND(F.lit(bits - 1))
+    words = ids.select(F.shiftright(at, 5).alias("word"), F.expr("shiftleft(1L, cast(id & 31 as int))").alias("bit"))
+    got = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(bits // 32, np.uint32)
+    out[got.column("word").to_numpy()] = got.column("bits").to_numpy().astype(np.uint32)
+    return out
+
+
+def _fragment_rows(n: int, frequent, wanted):
+    """The sets of wanted documents, cut along the global order: (set id, fragment, n-grams)."""
 
     def run(batches):
+        wanted_bits = wanted.value
         for batch in batches:
-            wanted = batch.column(2).to_numpy()
-            for first, end, grams, sizes, ids in _text_sets(batch, n):
-                good = (ids == wanted[first:end]) & (sizes > 0)
-                grams = grams[np.repeat(good, sizes)]
-                ids, sizes = ids[good], sizes[good]
+            ids = batch.column(0)
+            low = ids.fill_null(0).to_numpy() & (len(wanted_bits) * 32 - 1)
+            hit = (wanted_bits[low >> 5] >> (low & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
+            batch = batch.filter(pa.array(hit & ids.is_valid().to_numpy(zero_copy_only=False)))
+            for *_, grams, sizes, sids in _text_sets(batch, n):
                 level = _levels(grams, *frequent.value)
                 cut = np.where(level > 0, FRAGMENTS, (grams >> np.uint64(40)) % np.uint64(FRAGMENTS)).astype(np.int64)
-                key = np.repeat(np.arange(len(ids)), sizes) * (FRAGMENTS + 1) + cut
+                key = np.repeat(np.arange(len(sids)), sizes) * (FRAGMENTS + 1) + cut
                 order = np.argsort(key, kind="stable")
                 starts = np.flatnonzero(np.diff(key[order], prepend=-1))
                 owner, fragment = np.divmod(key[order][starts], FRAGMENTS + 1)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.append(starts, len(grams)), pa.int32()), pa.array(grams[order].view(np.int64))
                 )
-                arrays = [pa.array(ids[owner]), pa.array(fragment.astype(np.int32)), lists]
+                arrays = [pa.array(sids[owner]), pa.array(fragment.astype(np.int32)), lists]
                 yield pa.RecordBatch.from_arrays(arrays, names=["sid", "fragment", "grams"])
 
     return run
 
 
 def _similar_pairs(work: Scratch, docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
-    """The pairs (a, b, size_a, size_b) whose Jaccard similarity reaches the threshold, counted per fragment."""
-    wanted = pairs.select(F.col("a").alias("sid")).union(pairs.select("b")).distinct()
-    owners = sets.groupBy("sid").agg(F.min("id").alias("id")).join(wanted, "sid")
-    texts = docs.join(owners, "id").select("id", "text", "sid")
+    """The pairs (a, b) whose Jaccard similarity reaches the threshold, counted per fragment.
+
+    One document stands for each set; only the sets of such documents are
+    shuffled, never texts.
+    """
+    asked = pairs.select(F.col("a").alias("sid")).union(pairs.select("b")).distinct()
+    owners = work.materialize(sets.groupBy("sid").agg(F.min("id").alias("id")).join(asked, "sid").select("id"), "owners")
+    wanted = work.spark.sparkContext.broadcast(_id_map(owners))
     pieces = work.materialize(
-        texts.mapInArrow(_fragment_rows(n, frequent), "sid bigint, fragment int, grams array<bigint>"), "fragments"
+        docs.mapInArrow(_fragment_rows(n, frequent, wanted), "sid bigint, fragment int, grams array<bigint>"), "fragments"
     )
     left = pieces.select(F.col("sid").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = pieces.select(F.col("sid").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     partial = (
         pairs.join(left, "a")
         .join(right, ["b", "fragment"])
-        .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
+        .select("a", "b", "size_a", "size_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
     )
-    summed = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap"))
-    return summed.where(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap")))
+    # The map may have let copies of a set through: they count once.
+    once = partial.groupBy("a", "b", "size_a", "size_b", "fragment").agg(F.max("overlap").alias("overlap"))
+    summed = once.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap"))
+    similar = 100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap"))
+    return summed.where(similar).select("a", "b")
 
 
 def ngram_components(
@@ -221,13 +243,14 @@ def ngram_components(
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total * share / ENTRIES_PER_BUCKET))
     packed = docs.mapInArrow(
         _prefix_entries(n, percent, buckets, frequent),
-        "bucket int, grams binary, ids binary, sizes binary, positions binary, levels binary",
+        "bucket int, grams binary, ids binary, sizes binary, levels binary",
     )
     entries = work.materialize(
-        packed.groupBy("bucket").applyInPandas(_shared_entries, "gram bigint, sid bigint, size int, position int"), "entries"
+        packed.groupBy("bucket").applyInPandas(_shared_entries, "gram bigint, sid bigint, size int"), "entries"
     )
 
-    # Each set against the set with the smallest id among those that share a prefix n-gram.
+    # Each set against one other: of the sets with the smallest id for a shared prefix n-gram, the most
+    # frequent, and only if that is no chance meeting. What this leaves out is found below.
     hubs = entries.groupBy("gram").agg(F.min(F.struct("sid", "size")).alias("hub"))
     near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
     hub_pairs = (
@@ -235,43 +258,45 @@ def ngram_components(
         .select(F.col("hub.sid").alias("a"), F.col("sid").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
         .where(F.col("a") != F.col("b"))
         .where(near)
-        .distinct()
+        .groupBy("a", "b", "size_a", "size_b")
+        .count()
+        .where("count * 50 > size_b")
+        .groupBy("b", "size_b")
+        .agg(F.max_by(F.struct("a", "size_a"), F.struct("count", "a")).alias("hub"))
+        .select("hub.a", "b", "hub.size_a", "size_b")
     )
     hub_pairs = work.materialize(hub_pairs, "pairs")
     usable = sets.where("id IS NOT NULL AND size > 0")
-    links = work.materialize(_similar_pairs(work, docs, usable, hub_pairs, n, percent, frequent).select("a", "b"), "links")
+    links = work.materialize(_similar_pairs(work, docs, usable, hub_pairs, n, percent, frequent), "links")
     groups = connected_components(work, links)
 
-    # All pairs that share a prefix n-gram across the groups found so far.
+    # All pairs that share prefix n-grams across the groups found so far. Beyond both prefixes a pair
+    # can share no more than the longer set's remainder, so most need many common n-grams before it.
     grouped = entries.join(groups, entries["sid"] == groups["id"], "left").select(
-        "gram", "sid", "size", F.coalesce("component", "sid").alias("part"), (F.col("size") - F.col("position")).alias("rest")
+        "gram", "sid", "size", F.coalesce("component", "sid").alias("part")
     )
     parted = grouped.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("gram")
     grouped = work.materialize(grouped.join(parted, "gram"), "parts")
-    parts = grouped.groupBy("gram", "part").agg(
-        F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("rest")
-    )
-    one, two = (parts.select("gram", *(F.col(c).alias(c + x) for c in ("part", "low", "high", "rest"))) for x in "12")
-    reach = (100 + percent) * F.least("rest1", "rest2") >= percent * (F.col("low1") + F.col("low2"))
-    across = one.join(two, "gram").where(
-        (F.col("part1") < F.col("part2")) & reach
-        & (F.col("high1") * 100 >= F.col("low2") * percent) & (F.col("high2") * 100 >= F.col("low1") * percent)
-    ).select("gram", "part1", "part2")
-    a = grouped.select("gram", F.col("part").alias("part1"), F.col("sid").alias("a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"))
-    b = grouped.select("gram", F.col("part").alias("part2"), F.col("sid").alias("b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"))
+    parts = grouped.groupBy("gram", "part").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    one, two = (parts.select("gram", *(F.col(c).alias(c + x) for c in ("part", "low", "high"))) for x in "12")
+    lengths = (F.col("high1") * 100 >= F.col("low2") * percent) & (F.col("high2") * 100 >= F.col("low1") * percent)
+    across = one.join(two, "gram").where((F.col("part1") < F.col("part2")) & lengths).select("gram", "part1", "part2")
+    a = grouped.select("gram", F.col("part").alias("part1"), F.col("sid").alias("a"), F.col("size").alias("size_a"))
+    b = grouped.select("gram", F.col("part").alias("part2"), F.col("sid").alias("b"), F.col("size").alias("size_b"))
+    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    beyond = F.ceil(percent * F.greatest("size_a", "size_b") / 100) - 1
     remaining = (
         across.join(a, ["gram", "part1"])
         .join(b, ["gram", "part2"])
-        .where(near & ((100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("size_a") + F.col("size_b"))))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                F.when(F.col("a") < F.col("b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
-                F.when(F.col("a") < F.col("b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"))
-        .distinct()
-        .join(hub_pairs.select("a", "b"), ["a", "b"], "left_anti")
+        .where(near)
+        .groupBy("a", "b", "size_a", "size_b")
+        .count()
+        .where(F.col("count") + beyond >= needed)
+        .select("a", "b", "size_a", "size_b")
     )
     remaining, n_remaining = work.materialize_count(remaining, "pairs")
     if n_remaining:
-        more = _similar_pairs(work, docs, usable, remaining, n, percent, frequent).select("a", "b")
+        more = _similar_pairs(work, docs, usable, remaining, n, percent, frequent)
         stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
         groups = connected_components(work, stars.unionByName(more))
 
