@@ -15,7 +15,7 @@ proposed and counted, all of them. Components are therefore exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -103,7 +103,7 @@ def _levels(grams: np.ndarray, frequent: np.ndarray, levels: np.ndarray) -> np.n
 
 
 def _prefix_entries(n: int, percent: int, buckets: int, frequent):
-    """Pack (n-gram, set id, size) of every set's prefix into one row per bucket and slice."""
+    """Pack (n-gram, set id, size, n-grams from here on) of every set's prefix into one row per bucket and slice."""
 
     def run(batches):
         for batch in batches:
@@ -121,14 +121,14 @@ def _prefix_entries(n: int, percent: int, buckets: int, frequent):
                 grams, level = grams[order], level[order]
                 position = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 inside = position <= np.repeat(sizes - (percent * sizes + 99) // 100, sizes)
-                grams, level, owner = grams[inside], level[inside], owner[inside]
+                grams, level, owner, position = grams[inside], level[inside], owner[inside], position[inside]
                 bucket = (grams >> np.uint64(33)).astype(np.int64)
                 # A frequent n-gram's entries are dealt over all buckets; they are kept whatever else is there.
                 bucket = np.where(level > 0, bucket + ids[owner] % buckets, bucket) % buckets
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
                 packed = {"bucket": bucket[order][cuts].astype(np.int32)}
-                columns = {"grams": grams, "ids": ids[owner], "sizes": sizes[owner].astype(np.int32), "levels": level}
+                columns = {"grams": grams, "ids": ids[owner], "sizes": sizes[owner].astype(np.int32), "rests": (sizes[owner] - position).astype(np.int32), "levels": level}
                 for name, values in columns.items():
                     packed[name] = [x.tobytes() for x in np.split(values[order], cuts[1:])]
                 yield pa.RecordBatch.from_pydict(packed)
@@ -138,8 +138,8 @@ def _prefix_entries(n: int, percent: int, buckets: int, frequent):
 
 def _shared_entries(group: pd.DataFrame) -> pd.DataFrame:
     """Unpack a bucket, drop copies, and keep the n-grams that several sets have (or that are frequent)."""
-    kinds = {"grams": np.int64, "ids": np.int64, "sizes": np.int32, "levels": np.uint8}
-    grams, ids, sizes, levels = (np.frombuffer(b"".join(group[k]), kind) for k, kind in kinds.items())
+    kinds = {"grams": np.int64, "ids": np.int64, "sizes": np.int32, "rests": np.int32, "levels": np.uint8}
+    grams, ids, sizes, rests, levels = (np.frombuffer(b"".join(group[k]), kind) for k, kind in kinds.items())
     order = np.lexsort((ids, grams))
     grams, ids = grams[order], ids[order]
     new_gram = np.diff(grams, prepend=~grams[:1]) != 0
@@ -149,10 +149,10 @@ def _shared_entries(group: pd.DataFrame) -> pd.DataFrame:
     count = np.diff(np.append(first, len(grams)))
     keep = (np.repeat(count, count) > 1) | (levels[order] > 0)
     order = order[keep]
-    return pd.DataFrame({"gram": grams[keep], "sid": ids[keep], "size": sizes[order]})
+    return pd.DataFrame({"gram": grams[keep], "sid": ids[keep], "size": sizes[order], "rest": rests[order]})
 
 
-def _id_map(ids: DataFrame) -> np.ndarray:
+def id_map(ids: DataFrame) -> np.ndarray:
     """A bit for the low end of every id; a bounded filter that may let further ids through."""
     n = ids.count()
     bits = min(MAP_BITS, max(1 << 10, 1 << (16 * n).bit_length()))
@@ -164,16 +164,20 @@ def _id_map(ids: DataFrame) -> np.ndarray:
     return out
 
 
+def in_map(ids: pa.Array, bits: np.ndarray) -> np.ndarray:
+    """Which ids the map lets through; nulls never."""
+    low = ids.fill_null(0).to_numpy() & (len(bits) * 32 - 1)
+    hit = (bits[low >> 5] >> (low & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
+    return hit & ids.is_valid().to_numpy(zero_copy_only=False)
+
+
 def _fragment_rows(n: int, frequent, wanted):
     """The sets of wanted documents, cut along the global order: (set id, fragment, n-grams)."""
 
     def run(batches):
         wanted_bits = wanted.value
         for batch in batches:
-            ids = batch.column(0)
-            low = ids.fill_null(0).to_numpy() & (len(wanted_bits) * 32 - 1)
-            hit = (wanted_bits[low >> 5] >> (low & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
-            batch = batch.filter(pa.array(hit & ids.is_valid().to_numpy(zero_copy_only=False)))
+            batch = batch.filter(pa.array(in_map(batch.column(0), wanted_bits)))
             for *_, grams, sizes, sids in _text_sets(batch, n):
                 level = _levels(grams, *frequent.value)
                 cut = np.where(level > 0, FRAGMENTS, (grams >> np.uint64(40)) % np.uint64(FRAGMENTS)).astype(np.int64)
@@ -190,18 +194,8 @@ def _fragment_rows(n: int, frequent, wanted):
     return run
 
 
-def _similar_pairs(work: Scratch, docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
-    """The pairs (a, b) whose Jaccard similarity reaches the threshold, counted per fragment.
-
-    One document stands for each set; only the sets of such documents are
-    shuffled, never texts.
-    """
-    asked = pairs.select(F.col("a").alias("sid")).union(pairs.select("b")).distinct()
-    owners = work.materialize(sets.groupBy("sid").agg(F.min("id").alias("id")).join(asked, "sid").select("id"), "owners")
-    wanted = work.spark.sparkContext.broadcast(_id_map(owners))
-    pieces = work.materialize(
-        docs.mapInArrow(_fragment_rows(n, frequent, wanted), "sid bigint, fragment int, grams array<bigint>"), "fragments"
-    )
+def _similar_pairs(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose Jaccard similarity reaches the threshold, counted per fragment."""
     left = pieces.select(F.col("sid").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = pieces.select(F.col("sid").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     partial = (
@@ -209,13 +203,94 @@ def _similar_pairs(work: Scratch, docs: DataFrame, sets: DataFrame, pairs: DataF
         .join(right, ["b", "fragment"])
         .select("a", "b", "size_a", "size_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
     )
-    # The map may have let copies of a set through: they count once.
+    # A set may come several times: it counts once.
     once = partial.groupBy("a", "b", "size_a", "size_b", "fragment").agg(F.max("overlap").alias("overlap"))
     summed = once.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap"))
     similar = 100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap"))
     return summed.where(similar).select("a", "b")
 
 
+def link_sets(work: Scratch, entries: DataFrame, pieces_of: Callable[[DataFrame], DataFrame], percent: int, prefixes: bool) -> DataFrame:
+    """Components (id, component) of the sets that are similar and share an entry.
+
+    ``entries`` are (gram, sid, size, rest): each set under every key that may
+    propose it, with the most it can share if this is the first key in common. ``pieces_of`` gives the contents (sid, fragment, grams) of a
+    table of set ids. ``prefixes`` tells that the keys are all n-grams of the
+    sets' prefixes, so that their number bounds what a pair can share.
+    """
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        asked = pairs.select(F.col("a").alias("sid")).union(pairs.select("b")).distinct()
+        return _similar_pairs(pairs, pieces_of(asked), percent)
+
+    # Each set against one other. Every key names the set with the most and commonest keys: in a group of
+    # copies with different changes, that is the one nearest to all others. A set is compared with the
+    # one that most of its keys name, and for prefixes only if that is no chance meeting. What this
+    # leaves out is found below.
+    common = entries.groupBy("gram").count()
+    central = entries.join(common, "gram").groupBy("sid", "size").agg(F.sum("count").alias("score"))
+    hubs = (
+        entries.select("gram", "sid").join(central, "sid").groupBy("gram").agg(F.max(F.struct("score", "sid", "size")).alias("hub"))
+    )
+    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    hub_pairs = (
+        entries.join(hubs, "gram")
+        .select(F.col("hub.sid").alias("a"), F.col("sid").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
+        .where(F.col("a") != F.col("b"))
+        .where(near)
+        .groupBy("a", "b", "size_a", "size_b")
+        .count()
+        .where(F.col("count") * 50 > F.col("size_b") if prefixes else F.lit(True))
+        .groupBy("b", "size_b")
+        .agg(F.max_by(F.struct("a", "size_a"), F.struct("count", "a")).alias("hub"))
+        .select("hub.a", "b", "hub.size_a", "size_b")
+    )
+    hub_pairs = work.materialize(hub_pairs, "pairs")
+    groups = connected_components(work, similar(hub_pairs))
+
+    # All pairs across the groups found so far. The first key that a pair shares must leave both sets
+    # enough to reach the threshold; for the smaller set, that is a key near its start. Frequent n-grams
+    # stand at the end of most sets, so they hardly propose anything.
+    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    grouped = entries.join(groups, entries["sid"] == groups["id"], "left").select(
+        "gram", "sid", "size", "rest", F.coalesce("component", "sid").alias("part")
+    )
+    parted = grouped.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("gram")
+    grouped = work.materialize(grouped.join(parted, "gram"), "parts")
+    early = grouped.where(F.col("rest") * (100 + percent) >= 2 * percent * F.col("size"))
+    one = early.groupBy("gram", F.col("part").alias("part1")).agg(F.min("size").alias("low1"), F.max("size").alias("high1"))
+    two = grouped.groupBy("gram", F.col("part").alias("part2")).agg(F.min("size").alias("low2"), F.max("size").alias("high2"))
+    lengths = (F.col("low1") <= F.col("high2")) & (F.col("high1") * 100 >= F.col("low2") * percent)
+    across = one.join(two, "gram").where((F.col("part1") != F.col("part2")) & lengths).select("gram", "part1", "part2")
+    a = early.select("gram", F.col("part").alias("part1"), F.col("sid").alias("a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"))
+    b = grouped.select("gram", F.col("part").alias("part2"), F.col("sid").alias("b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"))
+    ordered = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
+    remaining = (
+        across.join(a, ["gram", "part1"])
+        .join(b, ["gram", "part2"])
+        .where(near & ordered & (F.least("rest_a", "rest_b") >= needed))
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
+    )
+    if prefixes:
+        # Beyond both prefixes a pair can share no more than the larger set's remainder.
+        beyond = F.ceil(percent * F.greatest("size_a", "size_b") / 100) - 1
+        remaining = (
+            work.materialize(remaining, "proposed")
+            .join(grouped.select(F.col("sid").alias("a"), "gram"), "a")
+            .join(grouped.select(F.col("sid").alias("b"), "gram"), ["b", "gram"])
+            .groupBy("a", "b", "size_a", "size_b")
+            .count()
+            .where(F.col("count") + beyond >= needed)
+            .select("a", "b", "size_a", "size_b")
+        )
+    remaining, n_remaining = work.materialize_count(remaining, "pairs")
+    if n_remaining:
+        stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(work, stars.unionByName(similar(remaining)))
+    return groups
+
+
 def ngram_components(
     spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -243,62 +318,22 @@ def ngram_components(
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total * share / ENTRIES_PER_BUCKET))
     packed = docs.mapInArrow(
         _prefix_entries(n, percent, buckets, frequent),
-        "bucket int, grams binary, ids binary, sizes binary, levels binary",
+        "bucket int, grams binary, ids binary, sizes binary, rests binary, levels binary",
     )
     entries = work.materialize(
-        packed.groupBy("bucket").applyInPandas(_shared_entries, "gram bigint, sid bigint, size int"), "entries"
+        packed.groupBy("bucket").applyInPandas(_shared_entries, "gram bigint, sid bigint, size int, rest int"), "entries"
     )
 
-    # Each set against one other: of the sets with the smallest id for a shared prefix n-gram, the most
-    # frequent, and only if that is no chance meeting. What this leaves out is found below.
-    hubs = entries.groupBy("gram").agg(F.min(F.struct("sid", "size")).alias("hub"))
-    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    hub_pairs = (
-        entries.join(hubs, "gram")
-        .select(F.col("hub.sid").alias("a"), F.col("sid").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
-        .where(F.col("a") != F.col("b"))
-        .where(near)
-        .groupBy("a", "b", "size_a", "size_b")
-        .count()
-        .where("count * 50 > size_b")
-        .groupBy("b", "size_b")
-        .agg(F.max_by(F.struct("a", "size_a"), F.struct("count", "a")).alias("hub"))
-        .select("hub.a", "b", "hub.size_a", "size_b")
-    )
-    hub_pairs = work.materialize(hub_pairs, "pairs")
     usable = sets.where("id IS NOT NULL AND size > 0")
-    links = work.materialize(_similar_pairs(work, docs, usable, hub_pairs, n, percent, frequent), "links")
-    groups = connected_components(work, links)
 
-    # All pairs that share prefix n-grams across the groups found so far. Beyond both prefixes a pair
-    # can share no more than the longer set's remainder, so most need many common n-grams before it.
-    grouped = entries.join(groups, entries["sid"] == groups["id"], "left").select(
-        "gram", "sid", "size", F.coalesce("component", "sid").alias("part")
-    )
-    parted = grouped.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("gram")
-    grouped = work.materialize(grouped.join(parted, "gram"), "parts")
-    parts = grouped.groupBy("gram", "part").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    one, two = (parts.select("gram", *(F.col(c).alias(c + x) for c in ("part", "low", "high"))) for x in "12")
-    lengths = (F.col("high1") * 100 >= F.col("low2") * percent) & (F.col("high2") * 100 >= F.col("low1") * percent)
-    across = one.join(two, "gram").where((F.col("part1") < F.col("part2")) & lengths).select("gram", "part1", "part2")
-    a = grouped.select("gram", F.col("part").alias("part1"), F.col("sid").alias("a"), F.col("size").alias("size_a"))
-    b = grouped.select("gram", F.col("part").alias("part2"), F.col("sid").alias("b"), F.col("size").alias("size_b"))
-    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    beyond = F.ceil(percent * F.greatest("size_a", "size_b") / 100) - 1
-    remaining = (
-        across.join(a, ["gram", "part1"])
-        .join(b, ["gram", "part2"])
-        .where(near)
-        .groupBy("a", "b", "size_a", "size_b")
-        .count()
-        .where(F.col("count") + beyond >= needed)
-        .select("a", "b", "size_a", "size_b")
-    )
-    remaining, n_remaining = work.materialize_count(remaining, "pairs")
-    if n_remaining:
-        more = _similar_pairs(work, docs, usable, remaining, n, percent, frequent)
-        stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(work, stars.unionByName(more))
+    def pieces_of(asked: DataFrame) -> DataFrame:
+        """One document stands for each set; only the sets of such documents are shuffled, never texts."""
+        owners = work.materialize(usable.groupBy("sid").agg(F.min("id").alias("id")).join(asked, "sid").select("id"), "owners")
+        wanted = spark.sparkContext.broadcast(id_map(owners))
+        found = docs.mapInArrow(_fragment_rows(n, frequent, wanted), "sid bigint, fragment int, grams array<bigint>")
+        return work.materialize(found, "fragments")
+
+    groups = link_sets(work, entries, pieces_of, percent, prefixes=True)
 
     labelled = sets.join(groups.withColumnRenamed("id", "sid"), "sid", "left").select(
         "id", "sid", "size", F.when(F.col("size") > 0, F.coalesce("component", "sid")).alias("part")
