@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 # literal of several hundred kilobytes is matched without backtracking.
 IRI = r'<[^\s<>"]*+>'
 IRI_BODY = r'<([^\s<>"]*+)>'
-BLANK = r'_:(?:[^\s<>".]|\.++(?=[^\s<>"]))++'
+# A dot ends a blank node's label when white space, a comment or nothing follows.
+BLANK = r'_:(?:[^\s<>".]|\.++(?=[^\s<>"#]))++'
 LITERAL = r'"(?:[^"\\]++|\\.)*+"(?:\^\^' + IRI + r'|@[A-Za-z]++(?:-[A-Za-z0-9]++)*+)?'
 
 # A statement: subject, predicate, object, an optional fourth (graph) term
@@ -126,12 +127,17 @@ def render(term: Column) -> Column:
     return F.when(is_literal(term) | is_blank(term), term).otherwise(F.concat(F.lit("<"), term, F.lit(">")))
 
 
+def _bracketed(iri: Column) -> Column:
+    """A term that is always an IRI, such as a predicate, whatever its first characters."""
+    return F.concat(F.lit("<"), iri, F.lit(">"))
+
+
 def ntriples_line(subject: Column, predicate: Column, obj: Column) -> Column:
-    return F.concat_ws(" ", render(subject), render(predicate), render(obj), F.lit("."))
+    return F.concat_ws(" ", render(subject), _bracketed(predicate), render(obj), F.lit("."))
 
 
 def nquads_line(subject: Column, predicate: Column, obj: Column, graph: Column) -> Column:
-    return F.concat_ws(" ", render(subject), render(predicate), render(obj), render(graph), F.lit("."))
+    return F.concat_ws(" ", render(subject), _bracketed(predicate), render(obj), render(graph), F.lit("."))
 
 
 def entity_file_name(graph: Column) -> Column:

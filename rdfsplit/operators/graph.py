@@ -141,7 +141,7 @@ def validate_edge_table(edges: DataFrame, marker: str) -> DataFrame:
         counts.select(F.explode(F.map_from_arrays(F.array(*(F.lit(c) for c in counts.columns)), F.array(*counts.columns))))
         .select(F.col("key").alias("metric"), "value")
         .unionByName(n_keys_repeated(pairs, "term", "n_split_terms"))
-        .unionByName(n_keys_repeated(pairs, "id", "n_shared_ids"))
+        .unionByName(n_keys_repeated(pairs.where("term IS NOT NULL"), "id", "n_shared_ids"))
         .unionByName(n_keys_repeated(real, "edge_id", "n_repeated_edge_ids"))
     )
     order = ["n_rows", "n_placeholder", "n_bad_tag", "n_split_terms", "n_shared_ids", "n_repeated_edge_ids"]

@@ -81,10 +81,10 @@ def read_entity_folder(spark: SparkSession, path: str, quarantine_path: str | No
 
 
 def validate_entity_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per exported line: whether it is a valid quad and whether its file name fits its graph."""
+    """Per exported line: whether it is a valid quad and whether its file name fits its graph (null without a graph)."""
     parsed = parse_entity_lines(tables.nq_lines(spark, tables_dir))
     g = terms.graph_of_line(F.col("line"))
-    name_ok = F.coalesce(F.col("file_name") == terms.entity_file_name(g), F.lit(False))
+    name_ok = F.col("file_name") == terms.entity_file_name(g)
     return parsed.select("file_name", "line", F.col("ok").alias("valid"), name_ok.alias("name_ok"))
 
 
@@ -203,7 +203,7 @@ READ_ENTITY_FILES_SQL = f"WITH {_QUADS_CTE_SQL} SELECT file_name, subject, predi
 _GRAPH_OF_LINE_SQL = "CASE WHEN regexp_matches(line, '<([^<>]*)>\\s*\\.\\s*$') THEN regexp_extract(line, '<([^<>]*)>\\s*\\.\\s*$', 1) END"
 VALIDATE_ENTITY_FILES_SQL = f"""WITH {_QUADS_CTE_SQL}
 SELECT file_name, line, ok AS valid,
-       coalesce(file_name = split_part(rtrim({_GRAPH_OF_LINE_SQL}, '/'), '/', -1) || '.nq', false) AS name_ok
+       file_name = split_part(rtrim({_GRAPH_OF_LINE_SQL}, '/'), '/', -1) || '.nq' AS name_ok
 FROM nq"""
 EXPORT_DIFF_SQL = f"""WITH {REACH_CTE_SQL}, {_QUADS_CTE_SQL},
 old AS (SELECT DISTINCT subject, predicate, object, graph FROM nq WHERE ok),

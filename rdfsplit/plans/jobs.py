@@ -19,6 +19,7 @@ when it is complete (written under a staging name, then renamed).
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,8 +121,15 @@ def label_edges(scratch: Scratch, edges: DataFrame, roots: DataFrame) -> DataFra
     return graph.assign_edges(edges, owners)
 
 
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files below the input paths: their names, sizes and modification times."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    one = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return str(tuple(files.agg(F.count(F.lit(1)), F.sum(one)).first()))
+
+
 def label_state_dir(spark: SparkSession, *args: str) -> str:
-    """The progress folder of a labelling run, fixed by its arguments."""
+    """The progress folder of a labelling run, fixed by its arguments and the state of its inputs."""
     key = hashlib.sha1("\x00".join(args).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/rdfsplit-label-state-{key}"
 
@@ -138,28 +146,29 @@ def label_graph_job(
 ) -> LabelCounts:
     """Label a stored edge table and write the id quads of owned edges.
 
-    Progress is kept in ``state_dir`` (by default a folder below the
-    checkpoint root named after the arguments): every round's tables are
-    committed there, and a rerun with the same arguments reuses them and
-    continues after the last completed round. The quads are written to the
-    state folder and renamed to ``quads_path`` only when complete. A progress
+    Progress is kept below ``state_dir`` (by default the checkpoint root), in
+    a folder named after the arguments and the state of the input files: every
+    round's tables are committed there, and a rerun over unchanged inputs
+    reuses them and continues after the last completed round. Changed inputs
+    start anew. Every run writes its quads to a place of its own and renames
+    them to ``quads_path`` only when complete. A progress
     folder this run created is removed after publishing; one left by an
     earlier, stopped run is kept for its owner to remove.
     ``on_round(i, table)`` is called after each completed relaxation round.
     Input tables are tab-separated text, or Parquet with ``fmt='parquet'``.
     """
     refuse_existing(spark, quads_path)
-    state = state_dir or label_state_dir(spark, edges_path, roots_path, quads_path)
+    inputs = input_state(spark, edges_path, roots_path)
+    state = label_state_dir(spark, edges_path, roots_path, quads_path, inputs)
+    if state_dir:
+        state = f"{state_dir.rstrip('/')}/{state.rsplit('-', 1)[-1]}"
     fresh_state = not path_exists(spark, state)
     edges = _at_least(_read(spark, edges_path, textio.EDGE_SCHEMA, fmt), partitions)
     roots = _read(spark, roots_path, textio.ROOT_SCHEMA, fmt)
     scratch = Scratch(spark, "label", state_dir=state)
     quads = label_edges_resumable(scratch, edges, roots, on_round)
-    staged = f"{state}/id-quads"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        if path_exists(spark, staged):
-            raise FileExistsError(f"incomplete staged output, remove it to rerun: {staged}")
-        textio.write_id_quads(quads, staged)
+    staged = f"{state}/id-quads-{uuid.uuid4().hex[:12]}"
+    textio.write_id_quads(quads, staged)
     written = textio.read_id_quads(spark, staged)
     counts = LabelCounts(graph.clean_edges(edges).count(), written.count(), scratch.reused, scratch.computed)
     _rename(spark, staged, quads_path)

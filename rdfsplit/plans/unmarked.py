@@ -6,13 +6,12 @@ one. This job learns what a root's own statements look like and scores
 every other subject by that likeness.
 
 Features come only from a subject's own statements, never from the text of
-its IRI: a token per predicate it uses, and a token per (predicate, IRI
-object) pair, such as its type. Marker statements themselves are left out,
-since they define the label. Tokens shared by fewer than ``min_subjects``
-subjects (record-specific links) are dropped, so each subject's token list
-is bounded by the shared vocabulary however many statements it has.
-Tokens are hashed into a sparse vector in the JVM and a logistic regression
-is fitted; the fitted pipeline is saved beside the scores.
+its IRI: a token per predicate it uses, per predicate and kind of object (IRI,
+blank node or literal), and per object of the type predicate. Marker
+statements themselves are left out, since they define the label. The number
+of tokens is set by the schema and not by the number of records, so every
+token is a feature. A logistic regression is fitted on them; the fitted
+pipeline is saved beside the scores.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,7 @@ from rdfsplit.operators.tagging import find_roots
 from rdfsplit.plans.statement_reports import statements
 from rdfsplit.session import fresh_output_path
 
-FEATURES = 1 << 18
-MIN_SUBJECTS = 2
+TYPE_PREDICATE = "http://ehr.example.org/cdm#type"
 
 
 @dataclass
@@ -43,42 +41,37 @@ class UnmarkedScores:
     model_path: str
 
 
-def subject_tokens(triples: DataFrame, marker: str = DEFAULT_MARKER, min_subjects: int = MIN_SUBJECTS) -> DataFrame:
-    """``subject, tokens``: the shared statement-shape tokens of every subject."""
-    st = triples.where(terms.tag(F.col("predicate"), marker) == "Ordinary")
-    o = F.col("object")
-    pairs = st.select(
-        "subject",
-        F.explode(
-            F.array(
-                F.concat(F.lit("p "), F.col("predicate")),
-                F.when(~terms.is_literal(o) & ~terms.is_blank(o), F.concat(F.lit("po "), F.col("predicate"), F.lit(" "), o)),
-                F.concat(F.lit("pk "), F.col("predicate"), F.lit(" "), F.substring(o, 1, 1)),
-            )
-        ).alias("token"),
-    ).where(F.col("token").isNotNull()).distinct()
-    shared = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_subjects).select("token")
-    kept = pairs.join(shared, "token", "left_semi")
-    subjects = triples.select("subject").distinct()
-    grouped = kept.groupBy("subject").agg(F.collect_list("token").alias("tokens"))
-    return subjects.join(grouped, "subject", "left").select(
-        "subject", F.coalesce(F.col("tokens"), F.array().cast("array<string>")).alias("tokens")
+def subject_tokens(triples: DataFrame, marker: str = DEFAULT_MARKER, type_predicate: str = TYPE_PREDICATE) -> DataFrame:
+    """``subject, tokens``: the statement-shape tokens of every subject."""
+    o, p = F.col("object"), F.col("predicate")
+    kind = F.when(terms.is_literal(o), "literal").when(terms.is_blank(o), "blank").otherwise("iri")
+    tokens = F.array(
+        F.concat(F.lit("p "), p),
+        F.concat(F.lit("pk "), p, F.lit(" "), kind),
+        F.when(p == type_predicate, F.concat(F.lit("type "), o)),
     )
+    ordinary = terms.tag(p, marker) == "Ordinary"
+    shapes = triples.select("subject", F.explode(F.when(ordinary, F.array_compact(tokens)).otherwise(F.array(F.lit("")))).alias("token"))
+    found = shapes.groupBy("subject").agg(F.collect_set("token").alias("tokens"))
+    return found.select("subject", F.array_remove("tokens", "").alias("tokens"))
 
 
 def score_unmarked(triples: DataFrame, model_path: str, marker: str = DEFAULT_MARKER) -> UnmarkedScores:
     """Fit on every subject (label: is a root) and score the subjects that are not roots.
 
     The fitted pipeline is saved to ``model_path`` and scoring uses the saved
-    copy, which is what a later scoring run would load.
+    copy, which is what a later scoring run would load. The features are
+    written once, beside the model.
     """
     roots = find_roots(triples, marker).select(F.col("root").alias("subject"), F.lit(1.0).alias("label"))
     data = subject_tokens(triples, marker).join(roots, "subject", "left").select(
         "subject", "tokens", F.coalesce(F.col("label"), F.lit(0.0)).alias("label")
     )
+    data.write.parquet(f"{model_path}-features")
+    data = data.sparkSession.read.parquet(f"{model_path}-features")
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
+            CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
             LogisticRegression(maxIter=50, regParam=0.01, standardization=False),
         ]
     )

@@ -34,6 +34,7 @@ from rdfsplit.functions import terms
 from rdfsplit.operators import lines as line_ops
 from rdfsplit.plans.incremental import IncrementalPartition
 from rdfsplit.plans.jobs import nquad_lines
+from rdfsplit.session import path_exists
 from rdfsplit.sources import entity_files
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string, extracted_at timestamp, received_at timestamp"
@@ -109,9 +110,23 @@ def roots_first_seen(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_dedup(stream: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Each distinct (file, line number, text) passed on once, with its first delivery time."""
-    first = stream.groupBy("file_name", "line_no", "value").agg(F.min("received_at").alias("first_received"))
-    return _start(first, _per_batch(out), checkpoint, mode="update", **kw)
+    """Each distinct (file, line number, text) passed on once, with its first delivery time.
+
+    A micro-batch is reduced by key and joined against what earlier ones
+    passed on, so no state is kept besides the output itself.
+    """
+    keys = ["file_name", "line_no", "value"]
+    write = _per_batch(out)
+
+    def pass_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy(*keys).agg(F.min("received_at").alias("first_received"))
+        if batch_id > 0 and path_exists(batch.sparkSession, out):
+            passed = batch.sparkSession.read.schema(f"{new_schema}, batch bigint").parquet(out)
+            new = new.join(passed.where(F.col("batch") < batch_id).select(*keys), keys, "left_anti")
+        write(new, batch_id)
+
+    new_schema = "file_name string, line_no bigint, value string, first_received timestamp"
+    return _start(stream, pass_new, checkpoint, **kw)
 
 
 def first_deliveries(spark: SparkSession, out: str) -> DataFrame:
