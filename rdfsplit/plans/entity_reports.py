@@ -127,15 +127,17 @@ def multi_root_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _reach_summary(reach: DataFrame) -> DataFrame:
     """Per term: roots reaching it, nearest distance, roots at that distance and the winner."""
-    nearest = reach.groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_roots"),
-        F.min("hops").alias("min_hops"),
-        F.min(F.struct("hops", "root")).alias("best"),
+    by_hops = reach.groupBy("term", "hops").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("root"))
+    # Distances are distinct within a term, so the smallest struct is that of the nearest roots.
+    summary = by_hops.groupBy("term").agg(
+        F.sum("n").alias("n_roots"), F.min(F.struct("hops", "n", "root")).alias("nearest")
     )
-    at_min = reach.join(nearest.select("term", "min_hops"), "term").where(F.col("hops") == F.col("min_hops"))
-    ties = at_min.groupBy("term").agg(F.count(F.lit(1)).alias("n_at_min"))
-    return nearest.join(ties, "term").select(
-        "term", "n_roots", "min_hops", "n_at_min", F.col("best.root").alias("owner")
+    return summary.select(
+        "term",
+        "n_roots",
+        F.col("nearest.hops").alias("min_hops"),
+        F.col("nearest.n").alias("n_at_min"),
+        F.col("nearest.root").alias("owner"),
     )
 
 

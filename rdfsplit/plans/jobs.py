@@ -324,7 +324,7 @@ def upsert_entity_folder(spark: SparkSession, folder: str, new_folder: str) -> D
     their merged content is written whole to a staging folder first, then
     each one atomically replaces its old file (a rename), so readers see
     either the old or the new file, never a half-merged one. Files left
-    with no line are removed. Returns the lines of the touched files.
+    with no line become empty. Returns the lines of the touched files.
     """
     old = entity_files.read_entity_files(spark, folder)
     new = entity_files.read_entity_files(spark, new_folder)
@@ -336,12 +336,11 @@ def upsert_entity_folder(spark: SparkSession, folder: str, new_folder: str) -> D
     )
     touched = new.select("file_name").unionByName(touched_old).distinct()
     rewrite = merged.join(touched, "file_name", "left_semi")
-    staging = f"{folder.rstrip('/')}/_merge-{hashlib.sha1(new_folder.encode()).hexdigest()[:12]}"
+    staging = f"{folder.rstrip('/')}/_merge-{uuid.uuid4().hex[:12]}"
     entity_files.write_entity_files(rewrite, staging)
     staged = entity_files.read_entity_files(spark, staging).select("file_name").distinct()
-    emptied = [r["file_name"] for r in touched.join(staged, "file_name", "left_anti").toLocalIterator()]
+    entity_files.write_empty_files(touched.join(staged, "file_name", "left_anti"), staging)
     entity_files.publish_files(spark, staging, folder)
-    entity_files.remove_files(folder, emptied)
     return rewrite
 
 

@@ -167,9 +167,8 @@ def _rewrite_files(spark: SparkSession, inc: IncrementalPartition, changes: Data
     staging = f"{folder.rstrip('/')}/_batch-{name}-{uuid.uuid4().hex[:8]}"
     entity_files.write_entity_files(rewrite, staging)
     staged = entity_files.read_entity_files(spark, staging).select("file_name").distinct()
-    emptied = [r["file_name"] for r in touched.join(staged, "file_name", "left_anti").toLocalIterator()]
+    entity_files.write_empty_files(touched.join(staged, "file_name", "left_anti"), staging)
     entity_files.publish_files(spark, staging, folder)
-    entity_files.remove_files(folder, emptied, missing_ok=True)
 
 
 def start_entity_partition(

@@ -7,10 +7,12 @@ import datetime
 from rdfsplit import DEFAULT_MARKER
 from rdfsplit.functions import terms
 from rdfsplit.operators import graph, lines
+from rdfsplit.plans import entity_reports, incremental
 from rdfsplit.plans import jobs as plan_jobs
 from rdfsplit.sources import textio
 from rdfsplit.streaming import jobs
 from tests.helpers import lines_df
+from tests.test_plans import _explain
 
 
 def test_dot_and_comment_end_a_blank_label(spark):
@@ -48,3 +50,20 @@ def test_changed_roots_do_not_reuse_old_rounds(spark, tmp_folder):
         plan_jobs.label_graph_job(spark, f"{tmp_folder}/edges", f"{tmp_folder}/roots", out, state_dir=f"{tmp_folder}/state", fmt="parquet")
         owners.append({r["root_id"] for r in textio.read_id_quads(spark, out).collect()})
     assert owners == [{0}, {2}]
+
+
+def test_a_delivery_day_is_a_range_that_scans_can_skip(spark, tmp_folder):
+    utc = datetime.timezone.utc
+    times = [datetime.datetime(2024, 1, 1, 23, 59, 59, 999999, utc), datetime.datetime(2024, 1, 2, tzinfo=utc), datetime.datetime(2024, 1, 3, tzinfo=utc), None]
+    spark.createDataFrame([(t,) for t in times], "received_at timestamp").write.parquet(f"{tmp_folder}/lines")
+    lines_table = spark.read.parquet(f"{tmp_folder}/lines")
+    day = lines_table.where(incremental.on_utc_day(lines_table.received_at, "2024-01-02"))
+    assert day.count() == 1
+    plan = _explain(day)
+    assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan
+
+
+def test_reach_summary_counts_roots_at_the_nearest_distance(spark):
+    reach = [("t", "r3", 1), ("t", "r2", 1), ("t", "r1", 4), ("u", "r1", 2), ("u", "r2", 3)]
+    got = entity_reports._reach_summary(spark.createDataFrame(reach, "term string, root string, hops int"))
+    assert sorted(map(tuple, got.collect())) == [("t", 3, 1, 2, "r2"), ("u", 2, 2, 1, "r1")]

@@ -104,7 +104,10 @@ def test_upsert_replaces_graphs_and_keeps_other_files(spark, tmp_folder):
     entity_files.write_entity_files(spark.createDataFrame(new, schema), f"{tmp_folder}/new")
     merged = jobs.merge_entity_folders(spark, f"{tmp_folder}/old", f"{tmp_folder}/new")
     assert rows(merged) == rows(spark.createDataFrame(new + [old[3]], schema))
-    assert sorted(os.listdir(f"{tmp_folder}/old")) == ["1.nq", "2b.nq", "3.nq", "4.nq"]
+    # A file that lost its last line is replaced by an empty one; nothing in the folder is deleted.
+    sizes = {name: os.path.getsize(f"{tmp_folder}/old/{name}") for name in os.listdir(f"{tmp_folder}/old")}
+    assert sorted(sizes) == ["1.nq", "2.nq", "2b.nq", "3.nq", "4.nq"]
+    assert [name for name, size in sizes.items() if size == 0] == ["2.nq"]
 
 
 def test_split_job_writes_every_stage(spark, tmp_folder):
@@ -180,3 +183,14 @@ def test_a_hot_file_is_sorted_in_chunks_and_joined(spark, tmp_folder):
         assert f.read().splitlines() == [line for _, line in hot]
     with open(f"{out}/z.nq") as f:
         assert f.read().splitlines() == ["w", "y"]
+
+
+def test_copies_of_one_line_are_written_by_several_tasks(spark, tmp_folder, monkeypatch):
+    staged, publish = [], entity_files._publish
+    monkeypatch.setattr(entity_files, "_publish", lambda s, parts, folder: (staged.extend(parts), publish(s, parts, folder)))
+    copies = spark.range(0, 20000, 1, 8).selectExpr("'hot.nq' AS file_name", "'same line' AS line")
+    entity_files.write_entity_files(copies, f"{tmp_folder}/out", partitions=4)
+    assert len(staged) > 1
+    assert os.listdir(f"{tmp_folder}/out") == ["hot.nq"]
+    with open(f"{tmp_folder}/out/hot.nq") as f:
+        assert f.read() == "same line\n" * 20000
