@@ -249,26 +249,38 @@ def link_sets(work: Scratch, entries: DataFrame, pieces_of: Callable[[DataFrame]
     groups = connected_components(work, similar(hub_pairs))
 
     # All pairs across the groups found so far. The first key that a pair shares must leave both sets
-    # enough to reach the threshold; for the smaller set, that is a key near its start. Frequent n-grams
-    # stand at the end of most sets, so they hardly propose anything.
+    # enough to reach the threshold. That bounds the other set's size by a key's reach; the smaller set of
+    # a pair meets the bound only near its start. Frequent n-grams stand at the end of most sets, so they
+    # hardly propose anything. The same bounds are first applied to whole groups.
     needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    reach = F.floor(((100 + percent) * F.col("rest") - percent * F.col("size")) / percent).cast("int")
     grouped = entries.join(groups, entries["sid"] == groups["id"], "left").select(
-        "gram", "sid", "size", "rest", F.coalesce("component", "sid").alias("part")
+        "gram", "sid", "size", reach.alias("reach"), F.coalesce("component", "sid").alias("part")
     )
     parted = grouped.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("gram")
     grouped = work.materialize(grouped.join(parted, "gram"), "parts")
-    early = grouped.where(F.col("rest") * (100 + percent) >= 2 * percent * F.col("size"))
-    one = early.groupBy("gram", F.col("part").alias("part1")).agg(F.min("size").alias("low1"), F.max("size").alias("high1"))
-    two = grouped.groupBy("gram", F.col("part").alias("part2")).agg(F.min("size").alias("low2"), F.max("size").alias("high2"))
+    early = grouped.where("reach >= size")
+
+    def bounds(keys: DataFrame, side: int) -> DataFrame:
+        return keys.groupBy("gram", F.col("part").alias(f"part{side}")).agg(
+            F.min("size").alias(f"low{side}"), F.max("size").alias(f"high{side}"), F.max("reach").alias(f"reach{side}")
+        )
+
     lengths = (F.col("low1") <= F.col("high2")) & (F.col("high1") * 100 >= F.col("low2") * percent)
-    across = one.join(two, "gram").where((F.col("part1") != F.col("part2")) & lengths).select("gram", "part1", "part2")
-    a = early.select("gram", F.col("part").alias("part1"), F.col("sid").alias("a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"))
-    b = grouped.select("gram", F.col("part").alias("part2"), F.col("sid").alias("b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"))
+    across = (
+        bounds(early, 1)
+        .join(bounds(grouped, 2), "gram")
+        .where((F.col("part1") != F.col("part2")) & lengths & (F.col("reach1") >= F.col("low2")) & (F.col("reach2") >= F.col("low1")))
+        .select("gram", "part1", "part2", "low2", "reach2")
+    )
+    a = early.select("gram", F.col("part").alias("part1"), F.col("sid").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"))
+    b = grouped.select("gram", F.col("part").alias("part2"), F.col("sid").alias("b"), F.col("size").alias("size_b"), F.col("reach").alias("reach_b"))
     ordered = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
     remaining = (
         across.join(a, ["gram", "part1"])
+        .where("reach_a >= low2 AND reach2 >= size_a")
         .join(b, ["gram", "part2"])
-        .where(near & ordered & (F.least("rest_a", "rest_b") >= needed))
+        .where(near & ordered & (F.col("reach_a") >= F.col("size_b")) & (F.col("reach_b") >= F.col("size_a")))
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
