@@ -85,21 +85,25 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return run_hashes(values, starts), counts
 
 
+def window_sums(words: np.ndarray, n: int) -> np.ndarray:
+    """A sum for the n words from each word on that depends on their order; the last n - 1 sums lack words."""
+    sums = np.zeros(len(words), np.uint64)
+    for k in range(min(n, len(words))):
+        sums[: len(words) - k] += words[k:] * _LENGTHS[k]
+    return sums
+
+
 def shingle_sets(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct fingerprints of each text's n-word shingles, and the size of each set.
 
     A text with fewer than n words has its whole word sequence as its only
     shingle; a text without words has none.
     """
-    total = len(words)
     ends = np.cumsum(counts)
     begin = ends - counts
     sizes = np.where(counts >= n, counts - n + 1, (counts > 0).astype(np.int64))
-    sums = np.zeros(total, np.uint64)
-    for k in range(n):
-        sums[: total - k] += words[k:] * _LENGTHS[k] if total > k else 0
     keep = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    out = sums[keep]
+    out = window_sums(words, n)[keep]
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     for i in np.flatnonzero((counts > 0) & (counts < n)):
         own = words[begin[i] : ends[i]]

@@ -92,6 +92,27 @@ def test_repeated_paragraphs_equal_all_pairs(spark, docs, no_docs):
     assert passages.repeated_paragraphs(spark, no_docs).count() == 0
 
 
+def test_repeated_runs_cover_all_repeated_words(spark, docs, no_docs):
+    copied = sentence(45).split(" ")
+    # Made up: a passage of short lines, parts of it inside longer lines, and an overlap one word too short.
+    rows = [(i, t) for i, t, *_ in DOCS] + [
+        (100, "\n".join(" ".join(copied[i : i + 6]) for i in range(0, 45, 6))), (101, f"{sentence(70)} {' '.join(copied[3:40])} {sentence(70)}"),
+        (102, f"{sentence(9)}\n{' '.join(copied[20:])} {sentence(30)}"), (103, f"{sentence(50)} {' '.join(copied[:19])} end"), (None, " ".join(copied)),
+    ]
+    places = defaultdict(list)
+    for i, t in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered(t))
+        for k in range(len(words) - 19 if i is not None else 0):
+            places[tuple(words[k : k + 20])].append((i, k))
+    expected = {(i, k + j) for at in places.values() if len(at) > 1 for i, k in at for j in range(20)}
+    got = passages.repeated_runs(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_word"] + j) for r in got for j in range(r["n_words"])} == expected
+    firsts = {(min(at)[0], min(at)[1] + j) for at in places.values() if len(at) > 1 for j in range(20)}
+    assert {(r["doc_id"], r["first_word"] + j) for r in got if r["kept"] for j in range(r["n_words"])} == firsts
+    assert {(r["doc_id"], r["paragraph"], r["first_word"], r["n_words"]) for r in got} >= {(101, 0, 70, 37), (102, 1, 9, 25)}
+    assert passages.repeated_runs(spark, no_docs).count() == 0
+
+
 def test_exact_owners(spark, docs, no_docs):
     groups = defaultdict(list)
     for i, t, *_ in DOCS:
