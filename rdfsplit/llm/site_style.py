@@ -1,11 +1,11 @@
 """Main text of web pages by a style tree of each site.
 
 The pages of a host are merged into one tree: a node is the path of elements
-and classes that leads to a block of text. A node's importance has two parts.
+and classes that leads to a block of text. A block's importance has two parts.
 Its presentation tells articles from menus, adverts, forms and the like. Its
 content counts as important when it differs from page to page, measured by the
-entropy of its texts over all pages of the host. Blocks below nodes of low
-importance are removed from each page.
+share of pages that repeat the block and by the entropy of all texts of its
+node. Blocks of low importance are removed from each page, in articles too.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from rdfsplit.session import Scratch
 from rdfsplit.sources.tables import table_path
 
-#: Up to so many unimportant nodes are sent to every task; beyond that they are joined by host.
-BROADCAST_NODES = 1 << 18
+#: Up to so many unimportant blocks are sent to every task; beyond that they are joined by host.
+BROADCAST_BLOCKS = 1 << 18
 MIN_PAGES = 5
 MIN_IMPORTANCE = 0.5
+#: What menus and the like, blocks without a telling markup, and articles add to the importance of a content (0 to 1).
+PRESENTATION = (-1.0, 0.0, 0.25)
 
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg|math|object|select"
 _TAG = re.compile(
@@ -33,8 +35,11 @@ _TAG = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 #: Elements that hold blocks; others that end a block follow below.
-_HOLDERS = frozenset("address article aside blockquote body details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
-_BLOCKS = _HOLDERS | frozenset("dd dt figcaption h1 h2 h3 h4 h5 h6 head hr html li legend option p pre summary tbody td tfoot th thead tr".split())
+_HOLDERS = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figure footer form header li main menu nav ol section table td th tr ul".split())
+_BLOCKS = _HOLDERS | frozenset("figcaption h1 h2 h3 h4 h5 h6 head hr html legend option p pre summary tbody tfoot thead".split())
+#: Items that end when the next one of their list or table begins.
+_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+_LISTS = frozenset("dl menu ol table ul".split())
 _MAIN = frozenset(["article", "main"])
 _ASIDE = frozenset("nav footer aside form menu dialog".split())
 #: Parts of class and id names that mark what is not the article.
@@ -55,14 +60,14 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
     out: list[tuple[str, int, str]] = []
     stack: list[tuple[str, str, int]] = [("", "", 1)]
     pieces: list[str] = []
-    leaf, at = "", 0
+    leaf, at, aside_leaf = "", 0, False
 
     def flush():
         text = "".join(pieces)
         pieces.clear()
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
-            out.append((f"{stack[-1][1]}/{leaf}", stack[-1][2], text))
+            out.append((f"{stack[-1][1]}/{leaf}", 0 if aside_leaf else stack[-1][2], text))
 
     for m in _TAG.finditer(page):
         if m.start() > at:
@@ -74,15 +79,22 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
         if name not in _BLOCKS:
             continue
         flush()
-        leaf = "" if m[2] or name in _HOLDERS else name
+        names = " ".join(next(filter(None, x), "") for x in _NAMES.findall(m[4])) if m[4] else ""
+        leaf, aside_leaf = "", False
         if name not in _HOLDERS:
+            if not m[2]:
+                leaf, aside_leaf = f"{name}.{names}"[-400:], name not in ("html", "head") and bool(_ASIDE_NAMES.search(names))
             continue
         if m[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
             if depth:
                 del stack[depth:]
             continue
-        names = " ".join(next(filter(None, x), "") for x in _NAMES.findall(m[4])) if m[4] else ""
+        if name in _ENDS:
+            around = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in _LISTS), 0)
+            open_item = next((i for i in range(around + 1, len(stack)) if stack[i][0] in _ENDS[name]), None)
+            if open_item:
+                del stack[open_item:]
         above = stack[-1][2]
         aside = name in _ASIDE or name == "header" and above != 2 or (name not in _MAIN and name != "body" and _ASIDE_NAMES.search(names))
         kind = 0 if aside or above == 0 else 2 if name in _MAIN else above
@@ -98,28 +110,28 @@ def _key(text: str) -> int:
 
 
 def _nodes(batches):
-    """The node and content of every block: (host, node, content)."""
+    """Each node of a page and each block below it, once: (host, page, node, block), block null for the node itself."""
     for batch in batches:
         for at in range(0, len(batch), 256):
             part = batch.slice(at, 256)
-            rows = [(h, _key(path), _key(text)) for h, page in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
-                    for path, _, text in page_blocks(page or "")]
-            columns = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)], names=["host", "node", "content"])
+            rows = []
+            for host, number, page in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                blocks = {(_key(path), _key(f"{path}\n{text}")) for path, _, text in page_blocks(page or "")}
+                rows += [(host, number, *x) for x in blocks] + [(host, number, node, None) for node in {x for x, _ in blocks}]
+            columns = zip(*rows, strict=True) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()), strict=True)], names=["host", "page", "node", "block"])
 
 
-def main_text(page: str, low: set[int]) -> str:
-    """The article's blocks, or without an article those of nodes that are not in ``low``."""
-    blocks = page_blocks(page)
-    inside = [text for _, kind, text in blocks if kind == 2]
-    return "\n".join(inside or [text for path, kind, text in blocks if kind == 1 and _key(path) not in low])
+def main_text(page: str, low: dict[int, float]) -> str:
+    """The blocks whose content and presentation make them important; contents that are not in ``low`` count 1."""
+    return "\n".join(text for path, kind, text in page_blocks(page) if low.get(_key(f"{path}\n{text}"), 1.0) + PRESENTATION[kind] >= MIN_IMPORTANCE)
 
 
 def _texts(batches):
     for batch in batches:
         for at in range(0, len(batch), 256):
             part = batch.slice(at, 256)
-            texts = [main_text(page or "", set(low or ())) for page, low in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)]
+            texts = [main_text(page or "", {x["block"]: x["content"] for x in low or ()}) for page, low in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
 
@@ -128,21 +140,24 @@ def extract_main_text(spark: SparkSession, pages: DataFrame, id_column: str = "p
 
     Blocks are joined by a line break; white space inside a block is one
     space. A null page, or one without main text, has an empty text. Pages
-    with a null or odd address share one site. Repeated rows are kept; other
-    columns are ignored.
+    with a null or odd address share one site. Repeated rows are kept; other columns are ignored.
     """
     work = Scratch(spark, "sites")
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_column), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_column).cast("bigint").alias("id"), F.col(url_column).cast("string").alias("url"),
                         F.col(html_column).cast("string").alias("html"), host.alias("host"))
-    contents = rows.select("host", "html").mapInArrow(_nodes, "host string, node bigint, content bigint").groupBy("host", "node", "content").count()
-    n = F.sum("count")
-    entropy = F.log(n) - F.sum(F.col("count") * F.log("count")) / n
-    nodes = contents.groupBy("host", "node").agg(n.alias("n"), entropy.alias("entropy"))
-    low = nodes.where((F.col("n") >= MIN_PAGES) & (F.col("entropy") < MIN_IMPORTANCE * F.log("n"))).select("host", "node")
-    low, n_low = work.materialize_count(low, "nodes")
-    by_host = low.groupBy("host").agg(F.collect_list("node").alias("low"))
-    joined = rows.join(F.broadcast(by_host) if n_low <= BROADCAST_NODES else by_host, "host", "left")
+    found = rows.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(_nodes, "host string, page bigint, node bigint, block bigint")
+    blocks = work.materialize(found.groupBy("host", "node", "block").count(), "nodes")
+    n = F.sum(F.when(F.col("block").isNotNull(), F.col("count")))
+    entropy = F.log(n) - F.sum(F.when(F.col("block").isNotNull(), F.col("count") * F.log("count"))) / n
+    nodes = blocks.groupBy("host", "node").agg(F.max(F.when(F.col("block").isNull(), F.col("count"))).alias("pages"), (entropy / F.log(n)).alias("entropy"))
+    # 1 for a text of one page, 0 for one that all pages with this node have.
+    own = 1 - F.log("count") / F.log("pages")
+    repeated = blocks.where("block IS NOT NULL AND count > 1").join(nodes.where(F.col("pages") >= MIN_PAGES), ["host", "node"])
+    low = repeated.select("host", "block", (own * (1 + F.col("entropy")) / 2).alias("content")).where(F.col("content") < MIN_IMPORTANCE)
+    low, n_low = work.materialize_count(low, "blocks")
+    by_host = low.groupBy("host").agg(F.collect_list(F.struct("block", "content")).alias("low"))
+    joined = rows.join(F.broadcast(by_host) if n_low <= BROADCAST_BLOCKS else by_host, "host", "left")
     texts = joined.select("id", "url", "html", "low").mapInArrow(_texts, "id bigint, url string, text string")
     return texts.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text", F.length("text").cast("bigint").alias("n_chars"))
 

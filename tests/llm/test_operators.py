@@ -216,6 +216,15 @@ def test_main_text(spark):
     assert all(got[i] == re.search(r"id=t><p>(.*)</p>", h)[1] for i, _, h in plain)
 
 
+def test_main_text_weighs_blocks_inside_and_outside_articles(spark):
+    # Made-up pages: a repeated notice without a telling class inside the article, and main text after a short teaser.
+    own = [(sentence(8), sentence(30), sentence(12)) for _ in range(12)]
+    pages = [(i, "http://e.f/x", f"<article><p>{a}</p><p>Read our terms</p><ul><li class=promo><p>Buy {i}</p><li>{c}</ul></article><div><p>{b}</p><p>All rights reserved</p></div>")
+             for i, (a, b, c) in enumerate(own)]
+    got = {r["page_id"]: r["text"] for r in site_style.extract_main_text(spark, spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{a}\n{c}\n{b}" for i, (a, b, c) in enumerate(own)}
+
+
 def test_quality_model_learns_from_passages(spark):
     # Made-up junk: one passage of shouted words inside ordinary text.
     good = [(f"g{i}", sentence(150), 1) for i in range(80)]
