@@ -140,14 +140,15 @@ def extract_main_text(spark: SparkSession, pages: DataFrame, id_column: str = "p
 
     Blocks are joined by a line break; white space inside a block is one
     space. A null page, or one without main text, has an empty text. Pages
-    with a null or odd address share one site. Repeated rows are kept; other columns are ignored.
+    with a null or odd address share one site. Copies of a page count once in
+    their site's tree. Repeated rows are kept; other columns are ignored.
     """
     work = Scratch(spark, "sites")
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_column), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_column).cast("bigint").alias("id"), F.col(url_column).cast("string").alias("url"),
                         F.col(html_column).cast("string").alias("html"), host.alias("host"))
     found = rows.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(_nodes, "host string, page bigint, node bigint, block bigint")
-    blocks = work.materialize(found.groupBy("host", "node", "block").count(), "nodes")
+    blocks = work.materialize(found.distinct().groupBy("host", "node", "block").count(), "nodes")
     n = F.sum(F.when(F.col("block").isNotNull(), F.col("count")))
     entropy = F.log(n) - F.sum(F.when(F.col("block").isNotNull(), F.col("count") * F.log("count"))) / n
     nodes = blocks.groupBy("host", "node").agg(F.max(F.when(F.col("block").isNull(), F.col("count"))).alias("pages"), (entropy / F.log(n)).alias("entropy"))

@@ -225,6 +225,13 @@ def test_main_text_weighs_blocks_inside_and_outside_articles(spark):
     assert got == {i: f"{a}\n{c}\n{b}" for i, (a, b, c) in enumerate(own)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    lines = [sentence(9) for _ in range(10)]
+    copies = [(i, "http://g.h/x", "".join(f"<p>{x}</p>" for x in lines)) for i in range(50)]
+    got = site_style.extract_main_text(spark, spark.createDataFrame(copies, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in got] == ["\n".join(lines)] * 50
+
+
 def test_quality_model_learns_from_passages(spark):
     # Made-up junk: one passage of shouted words inside ordinary text.
     good = [(f"g{i}", sentence(150), 1) for i in range(80)]
