@@ -4,8 +4,9 @@ A template is found in a block of consecutive words that holds at least a
 given share of its distinct words. Template words are ordered by how many
 documents of the corpus use them. A block that reaches the threshold must hold
 one of a template's rarest words (its prefix), so a text without any of them
-is settled by that test alone; the position of the rarest word found, and the
-number of words of the block, bound what a template can still reach.
+is settled by that test alone, and only blocks around the places of these
+words are compared. A block is tried at each of a template's words there: any
+other block holds no more than the one that starts at its first such word.
 
 The templates are a short constant list, so the join is a column expression:
 no text is shuffled and no hot word meets in one task.
@@ -51,7 +52,7 @@ PHRASES = (
 NOTICES = (
     Template("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Template("cc-by-nc", "licensed under cc by nc"),
+    Template("cc-by-nc", "licensed under cc by nc", share=1.0),
     Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
@@ -85,16 +86,21 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _containment(template: Template, order: Sequence[str], words: Column, normal: Column) -> Column:
-    """Highest share of a template's words in a block, or 0 below its threshold."""
+def _blocks(template: Template, order: Sequence[str], words: Column) -> Column:
+    """All blocks that reach a template's threshold: (label, first word, share of the template's words)."""
     distinct = sorted(set(template.words.split()), key=order.index)
-    needed = _needed(template)
-    start = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words)), F.lit(BLOCK_WORDS // 2))
-    found = F.transform(start, lambda i: F.size(F.array_intersect(F.slice(words, i, BLOCK_WORDS), F.array(*map(F.lit, distinct)))))
-    best = F.array_max(found)
-    near = reduce(Column.__or__, (F.contains(normal, F.lit(f" {w} ")) for w in prefix(template, order)))
-    enough = F.size(words) >= needed
-    return F.when(near & enough & (best >= needed), best / len(distinct)).otherwise(0.0)
+    rare = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.element_at(words, i).isin(prefix(template, order)))
+    around = F.array_distinct(F.flatten(F.transform(rare, lambda i: F.sequence(F.greatest(F.lit(1), i - BLOCK_WORDS + 1), i))))
+    starts = F.filter(around, lambda i: F.element_at(words, i).isin(distinct))
+    found = F.transform(starts, lambda i: F.struct(
+        F.lit(template.label).alias("label"), (i - 1).cast("bigint").alias("first_word"),
+        (F.size(F.array_intersect(F.slice(words, i, BLOCK_WORDS), F.array(*map(F.lit, distinct)))) / len(distinct)).alias("share"),
+    ))
+    return F.filter(found, lambda x: x["share"] >= _needed(template) / len(distinct))
+
+
+def _holds(normal: Column, words: Sequence[str]) -> Column:
+    return reduce(Column.__or__, (F.contains(normal, F.lit(f" {w} ")) for w in words))
 
 
 def find_licenses(docs: DataFrame, phrases: Sequence[Template] = PHRASES, notices: Sequence[Template] = NOTICES,
@@ -105,8 +111,10 @@ def find_licenses(docs: DataFrame, phrases: Sequence[Template] = PHRASES, notice
     where a phrase's words stand one after the other), ``first_word`` and
     ``last_word`` (smallest and largest start of these places, counted from 0;
     null if none), ``base_labels`` and ``labels`` (with those of notices; both
-    distinct, sorted and joined by commas) and ``score``, the highest share of
-    a template's words found in a block.
+    distinct, sorted and joined by commas), ``score``, the highest share of a
+    template's words found in a block, and ``blocks``, all blocks that reach a
+    notice's threshold: its ``label``, ``first_word`` and ``share``. A block has
+    64 words, or those up to the text's end, and starts at a word of the notice.
 
     A null text is empty. Null ids and repeated rows are treated like any
     other; other columns are ignored.
@@ -132,22 +140,25 @@ def find_licenses(docs: DataFrame, phrases: Sequence[Template] = PHRASES, notice
         firsts.append(F.when(F.contains(normal, F.lit(inner)), _spaces(F.substring_index(normal, inner, 1))))
         lasts.append(F.when(F.contains(normal, F.lit(inner)), F.col("n_words") - _spaces(after) - len(t.words.split())))
         named.append(F.when(F.contains(normal, F.lit(inner)), F.lit(t.label)))
-    words = F.split(F.trim(normal), " ")
-    shares = [F.when(normal.isNotNull(), _containment(t, order, words, normal)).otherwise(0.0) for t in notices]
+    # Split once: a column of its own is not worked out again for every block.
+    near = _holds(normal, sorted({w for t in notices for w in prefix(t, order)}))
+    rows = rows.withColumn("words", F.when(near, F.split(F.trim(normal), " ")))
+    none = F.array().cast("array<struct<label:string,first_word:bigint,share:double>>")
+    blocks = [F.coalesce(F.when(_holds(normal, prefix(t, order)), _blocks(t, order, F.col("words"))), none) for t in notices]
     found = rows.select(
         id_column, "n_words",
         reduce(Column.__add__, places).cast("bigint").alias("n_base"),
         F.least(*firsts).cast("bigint").alias("first_word"),
         F.greatest(*lasts).cast("bigint").alias("last_word"),
         F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))).alias("base"),
-        F.array(*shares).alias("shares"),
+        F.concat(*blocks).alias("blocks"),
     )
-    more = F.filter(F.transform(F.array(*(F.lit(t.label) for t in notices)), lambda x, i: F.when(F.get("shares", i) > 0, x)), lambda x: x.isNotNull())
     return found.select(
         id_column, "n_words", "n_base", "first_word", "last_word",
         F.array_join("base", ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union("base", more)), ",").alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(F.array_max("shares")).alias("score"),
+        F.array_join(F.array_sort(F.array_union("base", F.col("blocks.label"))), ",").alias("labels"),
+        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.share"), F.lit(0.0))).alias("score"),
+        "blocks",
     )
 
 

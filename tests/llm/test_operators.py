@@ -191,6 +191,20 @@ def test_license_places(spark, no_docs):
     assert licenses.find_licenses(no_docs).count() == 0
 
 
+def test_license_blocks_equal_all_blocks(spark):
+    # Made up: a notice with words put in between so that it spans 60 words, at any place in the text, and twice.
+    notice = "permission is hereby granted free of charge to any person obtaining a copy of this software".split()
+    wide = " ".join(w + " x y z" * (i < 14) for i, w in enumerate(notice))
+    texts = [f"{'q ' * k}{wide}{' q' * 50}" for k in range(0, 40, 3)] + [f"{wide}{' q' * 90} {' '.join(notice)}", "licensed under CC BY", "licensed under CC BY-NC"]
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in got[:-2]:
+        words = texts[r["doc_id"]].split()
+        share = {i: len(set(words[i : i + 64]) & set(notice)) / len(set(notice)) for i, w in enumerate(words) if w in notice}
+        assert {b["first_word"]: b["share"] for b in r["blocks"]} == {i: s for i, s in share.items() if s >= 0.8}
+        assert (r["labels"], r["score"]) == ("mit", 1.0)
+    assert [r["labels"] for r in got[-2:]] == ["cc-by", "cc-by,cc-by-nc"]
+
+
 def test_vectors_equal_all_pairs(spark):
     base = RNG.normal(size=(12, 16))
     rows = [(i, (base[i % 12] + RNG.normal(size=16) * 0.12).tolist(), i % 3) for i in range(300)]
