@@ -13,6 +13,8 @@ pair, so a list or label with a third of all vectors is spread over tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -153,30 +155,8 @@ def _compare(quantiser: Quantiser, cosine: float, reach: float):
     return run
 
 
-def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id",
-                 vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
-    """Link vectors of the same label whose cosine is at least ``cosine``.
-
-    Returns one row per input row: the id, ``n_links`` (other vectors linked
-    to it), ``component_id`` (the smallest id reachable by links, itself
-    included) and ``kept``, true for that smallest one.
-
-    Null labels, and vectors that are null, empty, zero or hold a null or
-    non-finite component, link with nothing. So do vectors of another length
-    than most. Equal vectors are compared once and all counted. Rows with a
-    null id are returned without links. Other columns are ignored.
-    """
-    work = Scratch(spark, "vectors")
-    rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).cast("string").alias("label"),
-                          F.col(vector_column).cast("array<float>").alias("embedding"))
-    rows = work.materialize(rows.mapInArrow(_clean, "id bigint, label string, vector binary"), "vectors")
-    usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
-    lengths = usable.groupBy(F.length("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None:
-        return alone
-    usable = usable.where(F.length("vector") == lengths["n"])
-    classes, n = work.materialize_count(usable.groupBy("label", "vector").agg(F.min("id").alias("rid"), F.count(F.lit(1)).alias("copies")), "classes")
+def _links(work: Scratch, classes: DataFrame, n: int, cosine: float) -> DataFrame:
+    """Links (rid, n, root) between the ``n`` distinct vectors of one length."""
     sample = classes.select("vector", F.xxhash64("rid").alias("h")).orderBy("h").limit(SAMPLE_ROWS).collect()
     quantiser = Quantiser(_unit([bytes(r["vector"]) for r in sample]), min(MAX_LISTS, max(1, round(n**0.5 / 2)), len(sample)))
     reach = float(np.sqrt(2 - 2 * cosine))
@@ -199,7 +179,36 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.93,
     items = blocks(indexed, "items", ["rid", "vector", "copies", "codes", "error"])
     queries = blocks(indexed.select("rid", "vector", "label", F.explode("probes").alias("list")), "queries", ["rid", "vector"])
     pairs = queries.join(items, ["label", "list"]).select("list", "queries", "items")
-    found = work.materialize(pairs.mapInArrow(_compare(quantiser, cosine, reach), "rid bigint, n bigint, root bigint"), "found")
+    return work.materialize(pairs.mapInArrow(_compare(quantiser, cosine, reach), "rid bigint, n bigint, root bigint"), "found")
+
+
+def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id",
+                 vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
+    """Link vectors of the same label whose cosine is at least ``cosine``.
+
+    Returns one row per input row: the id, ``n_links`` (other vectors linked
+    to it), ``component_id`` (the smallest id reachable by links, itself
+    included) and ``kept``, true for that smallest one.
+
+    Null labels, and vectors that are null, empty, zero or hold a null or
+    non-finite component, link with nothing. Vectors of different lengths do
+    not link; each length has its own index. Equal vectors are compared once
+    and all counted. Rows with a null id are returned without links. Other
+    columns are ignored.
+    """
+    work = Scratch(spark, "vectors")
+    rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).cast("string").alias("label"),
+                          F.col(vector_column).cast("array<float>").alias("embedding"))
+    rows = work.materialize(rows.mapInArrow(_clean, "id bigint, label string, vector binary"), "vectors")
+    usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
+    alone = rows.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    classes = work.materialize(usable.groupBy("label", "vector").agg(F.min("id").alias("rid"), F.count(F.lit(1)).alias("copies")), "classes")
+    lengths = classes.groupBy(F.length("vector").alias("length")).agg(F.count(F.lit(1)).alias("n")).collect()
+    if not lengths:
+        return alone
+    # A single vector of its length has nothing to be compared with.
+    tables = [_links(work, classes.where(F.length("vector") == r["length"]), r["n"], cosine) for r in lengths if r["n"] > 1]
+    found = reduce(DataFrame.unionByName, tables, spark.createDataFrame([], "rid bigint, n bigint, root bigint"))
 
     groups = connected_components(work, found.select(F.col("rid").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("rid").agg(F.sum("n").alias("n"))

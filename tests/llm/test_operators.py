@@ -220,6 +220,12 @@ def test_vectors_equal_all_pairs(spark):
     assert got == {i: (int(linked[i].sum()), int(part[i])) for i in range(301)} | {i: (0, i) for i in range(301, 307)}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, i / 100, 0.0], 1) for i in range(4)] + [(10 + i, [1.0, i / 100], 1) for i in range(3)] + [(20, [1.0], 1), (21, [2.0] * 5, 1), (22, [2.0] * 5, 1)]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_index.near_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert got == {i: (3, 0) for i in range(4)} | {i: (2, 10) for i in range(10, 13)} | {20: (0, 20), 21: (1, 21), 22: (1, 21)}
+
+
 def test_main_text(spark):
     page = ('<html><head><title>T</title><script>var a="<p>x</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div>'
             "<article><h1>Head &amp; line</h1><p>First <b>bo</b>ld<br>line<p>Second&nbsp; one<div class='comments'>me too</div></article><footer>f</footer></body>")
