@@ -177,11 +177,11 @@ def fit_whiteners(fit: DataFrame, components: int) -> dict[int, Whitener]:
     return models
 
 
-def _whiten(models, scale: int):
+def _whiten(models: dict[int, Whitener], scale: int):
     def run(batches):
         for batch in batches:
             for rows, x in matrices(whole_vectors(batch.column(1), scale)):
-                model = models.value[x.shape[1]]
+                model = models[x.shape[1]]
                 k = len(model.values)
                 apart, whitened = model.project(x)
                 # The sum wraps only where it does not fit 64 bits.
@@ -224,7 +224,8 @@ def whiten(spark: SparkSession, vectors: DataFrame, components: int = 4, scale:
 
     packed = given.select("vector").mapInArrow(pack, "vector binary").where("length(vector) > 0")
     fit = Scratch(spark, "whitening").materialize(packed.distinct(), "distinct")
-    models = spark.sparkContext.broadcast(fit_whiteners(fit, components))
+    # Goes to the tasks inside the function: a few numbers per component and length.
+    models = fit_whiteners(fit, components)
     kind = vectors.schema[id_column].dataType.simpleString()
     columns = "component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
     return given.mapInArrow(_whiten(models, scale), f"id {kind}, {columns}").withColumnRenamed("id", id_column)
