@@ -182,6 +182,23 @@ def quality_score(model: AttentionModel):
     return F.pandas_udf(score, "double")
 
 
+def good_documents(docs: DataFrame, model: AttentionModel, minimum: float, text_column: str = "text") -> DataFrame:
+    """Keep the rows whose whole text scores ``minimum`` or more; a null text scores as an empty one.
+
+    Rows pass through in slices of about a megabyte of text with all their
+    columns, so a task holds little whatever the length of the texts.
+    """
+    at = docs.columns.index(text_column)
+
+    def run(batches):
+        for batch in batches:
+            for first, end, raw, offsets in tokens.text_slices(batch.column(at)):
+                good = model.score(*passage_features(raw, offsets)) >= minimum
+                yield batch.slice(first, end - first).filter(pa.array(good))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(column: str = "doc_id"):
     """Whether a document is kept out of training: a fifth of all ids, by their checksum."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % 5 == 0, F.lit(False))
