@@ -9,8 +9,11 @@ executor costs a stage's tasks and never the stages before.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfsplit.llm import bpe, exact_owners, mixing, ngram_join, quality
@@ -20,25 +23,53 @@ from rdfsplit.sources.tables import table_path
 MIN_QUALITY = 0.3
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Drop documents by id; a document without an id cannot be named and stays."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
+def _drop(docs: DataFrame, dropped: DataFrame, **keys: Column) -> DataFrame:
+    """Drop the rows whose ``keys`` are listed in ``dropped``; nulls equal nulls."""
+    listed = dropped.select(*keys).distinct().alias("dropped")
+    return docs.join(listed, reduce(and_, [key.eqNullSafe(F.col(f"dropped.{name}")) for name, key in keys.items()]), "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the model fitted on the stored quality labels scores under 0.3."""
-    score = quality.quality_score(quality.train_from_tables(spark, tables_dir))
-    return docs.where(score("text") >= MIN_QUALITY)
+    return quality.good_documents(docs, quality.train_from_tables(spark, tables_dir), MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the largest id of all with the same text."""
-    return _without(docs, exact_owners.exact_owners(docs).where("NOT kept"))
+    """Keep one document of all with the same text: the one with the largest id.
+
+    Rows that repeat this id, or that all lack one, are reduced to any of them.
+    """
+    owners = Scratch(spark, "copies").materialize(exact_owners.exact_owners(docs), "owners")
+    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase), 256)
+    left = _drop(docs, owners.where("NOT kept AND keep_id IS NOT NULL"), doc_id=docs["doc_id"], text_sha256=digest)
+    repeated = owners.where("kept OR keep_id IS NULL").groupBy("text_sha256").count().where("count > 1")
+    if repeated.isEmpty():
+        return left
+    name = _free_name(docs, "digest")
+    left = left.withColumn(name, digest)
+    once = left.join(repeated.select(F.col("text_sha256").alias(name)), name, "left_semi").dropDuplicates([name])
+    return _drop(left, repeated, text_sha256=left[name]).unionByName(once).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by shared word n-grams."""
-    return _without(docs, ngram_join.ngram_components(spark, docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest id of each group linked by shared word n-grams.
+
+    Documents are told apart by their texts, which the stage before made
+    unique; their ids may be null or repeat.
+    """
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
+    groups = ngram_join.ngram_components(spark, keyed, id_column="key").select("key", "component_id").distinct()
+    members = Scratch(spark, "near").materialize(keyed.select("doc_id", "key").join(groups, "key"), "members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    stay = members.groupBy("component_id").agg(F.min(order)["key"].alias("stays"))
+    return _drop(docs, members.join(stay, "component_id").where("key <> stays"), key=F.xxhash64(docs["text"]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,10 +80,11 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """
     taken = mixing.mix_sources(spark, docs).where("doc_id IS NOT NULL")
     copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int")
-    planned = taken.groupBy("doc_id").agg(F.max(copies).alias("_copies"))
-    times = F.coalesce("_copies", F.lit(1))
+    name = _free_name(docs, "copies")
+    planned = taken.groupBy("doc_id").agg(F.max(copies).alias(name))
+    times = F.coalesce(name, F.lit(1))
     repeated = docs.join(planned, "doc_id", "left").where(times > 0)
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
+    return repeated.withColumn(name, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
