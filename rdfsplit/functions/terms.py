@@ -49,6 +49,18 @@ _QUAD = (
 )
 QUAD_LINE = r"(?s)^(?:" + _QUAD + r"|.*+)\z"
 
+# A quad line as an old export wrote it: a whole IRI or literal as object may be
+# followed by a stray ".>", and a blank node as object may stand in brackets
+# with a dot. Groups as above, with 4 for such a blank node and 5/6 for others.
+_FAULTY_QUAD = (
+    r"\s*+(?:" + IRI_BODY + r"|(" + BLANK + r"))"
+    r"\s*+" + IRI_BODY +
+    r"\s*+(?:<(" + BLANK + r")\s*+\.>|(?:" + IRI_BODY + r"|(" + LITERAL + r"))(?:\s*+\.>)?+|(" + BLANK + r"))"
+    r"\s*+" + IRI_BODY +
+    r"\s*+(\.)\s*+(?:#.*+)?"
+)
+FAULTY_QUAD_LINE = r"(?s)^(?:" + _FAULTY_QUAD + r"|.*+)\z"
+
 # The graph term of an exported line: the last <...> before the final dot.
 GRAPH_OF_LINE = r'<([^<>]*+)>\s*+\.\s*+\z'
 
@@ -96,6 +108,20 @@ def parse_quad(line: Column) -> Column:
     )
 
 
+def repaired_quad_line(line: Column) -> Column:
+    """The line as a valid N-Quads line, or null when its terms cannot be told apart.
+
+    Undoes the stray dot and bracket that an old export put after objects;
+    terms are copied as they are. A repaired line is its own repair.
+    """
+    packed = F.regexp_replace(line, F.lit(FAULTY_QUAD_LINE), F.lit("$9$1$2 $3 $8 $4$5$6$7"))
+    parts = F.split(F.substring(packed, 2, 1 << 30), " ", 4)
+    subject, predicate, graph, obj = (F.get(parts, i) for i in range(4))
+    return F.when(
+        packed.startswith("."), F.concat_ws(" ", render(subject), _bracketed(predicate), render(obj), _bracketed(graph), F.lit("."))
+    )
+
+
 def graph_of_line(line: Column) -> Column:
     """The graph IRI of an exported line, or null when there is none."""
     g = F.regexp_extract(line, GRAPH_OF_LINE, 1)
@@ -150,6 +176,11 @@ def entity_file_name(graph: Column) -> Column:
 LITERAL_SUFFIX = r'(?s)^"(?:[^"\\]++|\\.)*+"(.*+)\z'
 
 
+def literal_text(term: Column) -> Column:
+    """The text between a literal's quotes, escapes kept as written; other terms unchanged."""
+    return F.when(is_literal(term), F.regexp_extract(term, r'(?s)^"((?:[^"\\]++|\\.)*+)"', 1)).otherwise(term)
+
+
 def literal_kind(obj: Column) -> Column:
     """``typed``, ``lang`` or ``plain`` for a literal token."""
     suffix = F.regexp_extract(obj, LITERAL_SUFFIX, 1)

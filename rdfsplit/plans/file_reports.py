@@ -80,6 +80,11 @@ def read_entity_folder(spark: SparkSession, path: str, quarantine_path: str | No
     return valid_quads(entity_files.read_entity_files(spark, path), quarantine_path)
 
 
+def repair_entity_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older export's lines restored to valid N-Quads and written as entity files; returns the files."""
+    return jobs.repair_entity_files(spark, tables.nq_lines(spark, tables_dir), fresh_output_path(spark, "repaired"))
+
+
 def validate_entity_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exported line: whether it is a valid quad and whether its file name fits its graph (null without a graph)."""
     parsed = parse_entity_lines(tables.nq_lines(spark, tables_dir))
@@ -200,6 +205,16 @@ _QUADS_CTE_SQL = f"""nq AS (
   SELECT file_name, line, g.dot = '.' AS ok, g.si || g.sb AS subject, g.p AS predicate, g.oi || g.ol AS object, g.g AS graph
   FROM (SELECT *, regexp_extract(line, '{QUAD_RE2}', ['si', 'sb', 'p', 'oi', 'ol', 'g', 'dot']) AS g FROM nq_lines))"""
 READ_ENTITY_FILES_SQL = f"WITH {_QUADS_CTE_SQL} SELECT file_name, subject, predicate, object, graph FROM nq WHERE ok"
+_FAULTY_QUAD_RE2 = (
+    r'^\s*(?:<([^\s<>"]*)>|(' + BLANK_RE2 + r'))\s*<([^\s<>"]*)>\s*(?:<(' + BLANK_RE2 + r')\s*\.>|(?:<([^\s<>"]*)>|('
+    + LITERAL_RE2 + r'))(?:\s*\.>)?|(' + BLANK_RE2 + r'))\s*<([^\s<>"]*)>\s*(\.)\s*(?:#.*)?$'
+)
+REPAIR_ENTITY_EXPORTS_SQL = f"""WITH nq AS (
+  SELECT file_name, regexp_extract(line, '{_FAULTY_QUAD_RE2}', ['si', 'sb', 'p', 'ob', 'oi', 'ol', 'op', 'g', 'dot']) AS g FROM nq_lines),
+parts AS (SELECT file_name, g.si || g.sb AS s, g.p AS p, g.ob || g.oi || g.ol || g.op AS o, g.g AS g FROM nq WHERE g.dot = '.')
+SELECT file_name, CASE WHEN starts_with(s, '_:') THEN s ELSE '<' || s || '>' END || ' <' || p || '> '
+       || CASE WHEN starts_with(o, '_:') OR starts_with(o, '"') THEN o ELSE '<' || o || '>' END || ' <' || g || '> .' AS line
+FROM parts"""
 _GRAPH_OF_LINE_SQL = "CASE WHEN regexp_matches(line, '<([^<>]*)>\\s*\\.\\s*$') THEN regexp_extract(line, '<([^<>]*)>\\s*\\.\\s*$', 1) END"
 VALIDATE_ENTITY_FILES_SQL = f"""WITH {_QUADS_CTE_SQL}
 SELECT file_name, line, ok AS valid,

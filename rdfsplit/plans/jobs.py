@@ -305,6 +305,26 @@ def write_manifest(spark: SparkSession, entities_path: str, manifest_path: str)
     return spark.read.parquet(manifest_path)
 
 
+# ---------------------------------------------------------------- repair
+
+
+def repair_entity_files(spark: SparkSession, files: DataFrame, folder: str, partitions: int | None = None) -> DataFrame:
+    """Restore the lines of an old export (``file_name, line``) to valid N-Quads.
+
+    Writes, below ``folder``: ``entities`` (one file per file name) and
+    ``set_aside`` (lines that cannot be restored, with their file name).
+    Refuses to run if ``folder`` exists. Returns the restored files.
+    """
+    refuse_existing(spark, folder)
+    scratch = Scratch(spark, "repair")
+    both = scratch.materialize(files.select("file_name", "line", terms.repaired_quad_line(F.col("line")).alias("repaired")), "lines")
+    both.where("repaired IS NULL").select("file_name", "line").write.parquet(f"{folder}/set_aside")
+    restored = both.where("repaired IS NOT NULL").select("file_name", F.col("repaired").alias("line"))
+    entity_files.write_entity_files(restored, f"{folder}/entities", partitions)
+    scratch.cleanup()
+    return entity_files.read_entity_files(spark, f"{folder}/entities")
+
+
 # ----------------------------------------------------------------- merge
 
 

@@ -10,6 +10,7 @@ import pytest
 from rdfsplit.plans import edge_table_reports as edge_q
 from rdfsplit.plans import entity_reports as entity_q
 from rdfsplit.plans import file_reports as file_q
+from rdfsplit.plans import patient_records as record_q
 from rdfsplit.plans import statement_reports as stmt_q
 
 from .helpers import rows, sql_rows
@@ -53,6 +54,10 @@ CASES = [
     (file_q.edge_table_roundtrip, file_q.EDGE_TABLE_ROUNDTRIP_SQL),
     (file_q.root_table_roundtrip, file_q.ROOT_TABLE_ROUNDTRIP_SQL),
     (file_q.write_entity_files, file_q.WRITE_ENTITY_FILES_SQL),
+    (file_q.repair_entity_exports, file_q.REPAIR_ENTITY_EXPORTS_SQL),
+    (record_q.group_linked_patients, record_q.GROUP_LINKED_PATIENTS_SQL),
+    (record_q.withdraw_patients, record_q.WITHDRAW_PATIENTS_SQL),
+    (record_q.build_observation_table, record_q.BUILD_OBSERVATION_TABLE_SQL),
 ]
 
 
