@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rdfsplit.llm import hard_negatives, whitening
+from rdfsplit.llm import hard_negatives, vector_index, whitening
 
 RNG = np.random.default_rng(4)
 INF, NAN = float("inf"), float("nan")
@@ -98,3 +98,20 @@ def test_components_of_repeated_eigenvalues(matrix):
     assert values == pytest.approx(np.linalg.eigvalsh(matrix)[::-1][:k], abs=1e-12)
     assert vectors.T @ vectors == pytest.approx(np.eye(k), abs=1e-12)
     assert matrix @ vectors == pytest.approx(vectors * values, abs=1e-12)
+
+
+def test_near_vectors_with_few_probes_and_hot_lists(spark):
+    # A large group of near copies under one label, cut into several parts, and pairs spread over all lists.
+    base = RNG.normal(size=(900, 24))
+    hot = base[0] + RNG.normal(size=(2300, 24)) * 0.02
+    x = np.concatenate([hot, base, base + RNG.normal(size=base.shape) * 0.08]).astype(np.float32)
+    rows = [(i, v, 1) for i, v in enumerate(x.tolist())]
+    u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = (u @ u.T >= 0.93) & ~np.eye(len(u), dtype=bool)
+    for probes in (2, None):
+        got = vector_index.near_vectors(spark, frame(spark, rows), probes=probes).toPandas().set_index("vec_id").loc[range(len(x))]
+        found = got["n_links"].to_numpy()
+        assert (found <= linked.sum(1)).all() and found.sum() % 2 == 0
+        assert found.sum() >= (0.99 if probes else 1) * linked.sum()
+    assert got["component_id"].nunique() == 900
+    assert vector_index.near_vectors(spark, frame(spark, rows[:0])).count() == 0
