@@ -245,6 +245,46 @@ def test_main_text_weighs_blocks_inside_and_outside_articles(spark):
     assert got == {i: f"{a}\n{c}\n{b}" for i, (a, b, c) in enumerate(own)}
 
 
+LAYOUTS = {
+    # Made-up pages; each has "Main words here" as its only main text.
+    "names around": '<div class="layout no-sidebar"><div id="x" class="page has-menu"><article><p>Main words here</p></article></div></div>',
+    "set aside by name": '<div class="menu-wrapper"><main><p>Main words here</p></main></div>',
+    "form around": '<body><form id="all"><div class="top">' + "<article><p>Main words here</p></article></div><label>Name</label></form>",
+    "drawings": '<article><svg viewBox="0"/><p>Main words here</p><svg><text>a</text></svg><object data="x"></article>',
+    "unclosed": '<nav>Home</nav><article><object data="x"><p>Main words here</p></article><footer>End</footer>',
+    "comments": '<article><p>Main words here</p></article><div class="comments"><article class="comment"><p>First!</p></article><article><p>Me too</p></article></div>',
+    "only comment": '<p>Main words here</p><div class="comment-list"><article class="comment-body"><p>First!</p></article></div>',
+    "aside": '<article><p>Main words here</p></article><aside><article><p>Teaser</p></article></aside><div class="sidebar">Side</div>',
+    "long names": "<article>" + "".join(f'<div class="{"c" * 300}{i}">' for i in range(3)) + "<p>Main words here</p></div></div></div></article>",
+}
+
+
+def test_main_text_of_common_layouts(spark):
+    pages = [(i, f"http://{i}.example/x", h, "a", 1) for i, h in enumerate(LAYOUTS.values())] + [(90, None, None, "b", 2), (90, None, None, "b", 2)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string, host string, low int")
+    got = site_style.extract_main_text(spark, df)
+    assert {name: text for name, text in zip(LAYOUTS, [r["text"] for r in got.orderBy("page_id").collect()], strict=False)} == dict.fromkeys(LAYOUTS, "Main words here")
+    assert got.count() == len(pages) and site_style.extract_main_text(spark, df.where("false")).count() == 0
+
+
+def test_large_sites_give_the_same_texts(spark, monkeypatch):
+    pages = [(i, f"http://{i % 3}.m/x", f"<div><p>{sentence(7)}</p><p>All on site {i % 3}</p><p>Everywhere</p></div>", None, None) for i in range(60)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string, block long, importance double")
+    small = site_style.extract_main_text(spark, df).collect()
+    monkeypatch.setattr(site_style, "BROADCAST_BLOCKS", 0)
+    assert sorted(site_style.extract_main_text(spark, df).collect()) == sorted(small)
+    assert not any("site" in r["text"] or "Everywhere" in r["text"] for r in small)
+
+
+def test_changed_copies_and_small_sites_keep_their_text(spark):
+    lines = [sentence(9) for _ in range(6)] + [sentence(40)]
+    copies = [(i, "http://i.j/x", f"<h1>Copy {i}</h1>" + "".join(f"<p>{x}</p>" for x in lines)) for i in range(30)]
+    pair = [(100 + i, "http://k.l/x", f"<p>{lines[0]}</p><p>{sentence(20)}</p>") for i in range(2)]
+    got = {r["page_id"]: r["text"] for r in site_style.extract_main_text(spark, spark.createDataFrame(copies + pair, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == "\n".join([f"Copy {i}", *lines]) for i in range(30))
+    assert all(lines[0] in got[100 + i] for i in range(2))
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     lines = [sentence(9) for _ in range(10)]
     copies = [(i, "http://g.h/x", "".join(f"<p>{x}</p>" for x in lines)) for i in range(50)]
