@@ -13,8 +13,11 @@ a probability of 0.9998, and those that share little hardly ever do.
 
 Runs are found by fingerprints of all windows of consecutive words, across
 line breaks. A first pass finds the windows that occur more than once; a second
-one lists only their places, and places that follow each other here and in the
-text that has them first are one run.
+one lists only their places. Every window has an anchor, the smallest
+fingerprint of a few consecutive words inside it. Neighbouring windows mostly
+share theirs and equal windows always do, so the places are shuffled as
+stretches of one anchor, once, and not window by window. Places that follow
+each other here and in the text that has them first are one run.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from rdfsplit.sources.tables import table_path
 BANDS, ROWS = 16, 3
 SHINGLE = 5
 WINDOWS_PER_BUCKET = 1 << 22
+ANCHOR_WORDS = 8
 
 
 def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -108,7 +112,7 @@ def _contents(min_words: int, documents, sets):
     return run
 
 
-def repeated_paragraphs(spark: SparkSession, docs: DataFrame, min_words: int = 20, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_paragraphs(spark: SparkSession, docs: DataFrame, min_words: int = 20, percent: int = 75, id_column: str = "doc_id", text_column: str = "text", work: Scratch | None = None) -> DataFrame:
     """List every paragraph of ``min_words`` or more that has a near copy anywhere.
 
     Returns the document's id, ``paragraph`` (its number in the text, from 0,
@@ -119,9 +123,9 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, min_words: int = 2
 
     Null and blank texts have no paragraphs; documents with a null id are left
     out, as no result could name them. Repeated rows count as copies of each
-    other. Other columns are ignored.
+    other. Other columns are ignored. Intermediate tables go to ``work``.
     """
-    work = Scratch(spark, "passages")
+    work = work or Scratch(spark, "passages")
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text")).where("id IS NOT NULL")
     found = work.materialize(docs.mapInArrow(_describe(min_words), "id bigint, paragraph int, first_word int, n_words int, size int, sid bigint"), "paragraphs")
     keys = work.materialize(docs.mapInArrow(_band_keys(min_words), "gram bigint, sid bigint, size int"), "bands")
@@ -147,15 +151,15 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, min_words: int = 2
     )
 
 
-def _windows(texts: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (row, first word, its paragraph, fingerprint) of all windows of n words that lie in one text."""
+def _windows(texts: pa.Array, n: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield (row, first word, its paragraph, fingerprint, anchor) of all windows of n words that lie in one text."""
     for row, number, words, counts in _lines(texts):
         if len(words) < n:
             continue
         row, number = np.repeat(row, counts), np.repeat(number, counts)
         inside = np.flatnonzero(row[: len(row) - n + 1] == row[n - 1 :])
         first = inside - np.searchsorted(row, row[inside])
-        yield row[inside], first, number[inside], tokens.mix(tokens.window_sums(words, n)[inside]).view(np.int64)
+        yield row[inside], first, number[inside], tokens.mix(tokens.window_sums(words, n)[inside]).view(np.int64), _anchors(words, n)[inside]
 
 
 def _packed_windows(n: int, buckets: int):
@@ -166,7 +170,7 @@ def _packed_windows(n: int, buckets: int):
 
     def run(batches):
         for batch in batches:
-            for *_, grams in _windows(batch.column(0), n):
+            for *_, grams, _ in _windows(batch.column(0), n):
                 grams, count = np.unique(grams, return_counts=True)
                 grams = np.repeat(grams, np.minimum(count, 2))
                 bucket = (grams >> 33) % buckets
@@ -183,16 +187,32 @@ def _repeated_windows(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": grams[count > 1].astype(np.int64)})
 
 
+def _anchors(words: np.ndarray, n: int) -> np.ndarray:
+    """The smallest fingerprint of ``ANCHOR_WORDS`` words (or all, if fewer) within the n words from each word on."""
+    size = min(ANCHOR_WORDS, n)
+    inner = tokens.mix(tokens.window_sums(words, size)).view(np.int64)
+    smallest = inner[: len(words) - n + 1].copy()
+    for k in range(1, n - size + 1):
+        np.minimum(smallest, inner[k : k + len(smallest)], out=smallest)
+    return smallest
+
+
 def _places(n: int, repeated):
-    """The places of all windows that the map of repeated ones lets through."""
+    """The windows that the map of repeated ones lets through, as stretches of consecutive ones with one anchor and paragraph."""
 
     def run(batches):
         for batch in batches:
-            for row, first, number, grams in _windows(batch.column(2), n):
+            for row, first, number, grams, anchors in _windows(batch.column(2), n):
                 hit = in_map(pa.array(grams), repeated.value)
-                at = pa.array(row[hit])
-                arrays = [batch.column(0).take(at), batch.column(1).take(at), pa.array(first[hit].astype(np.int32)), pa.array(number[hit].astype(np.int32)), pa.array(grams[hit])]
-                yield pa.RecordBatch.from_arrays(arrays, names=["row", "id", "word", "paragraph", "gram"])
+                row, first, number, grams, anchors = (x[hit] for x in (row, first, number, grams, anchors))
+                if not len(row):
+                    continue
+                new = np.append(True, (np.diff(row) != 0) | (np.diff(first) != 1) | (np.diff(number) != 0) | (np.diff(anchors) != 0))
+                cuts = np.flatnonzero(new)
+                at = pa.array(row[cuts])
+                lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(row)), pa.int32()), pa.array(grams))
+                arrays = [pa.array(anchors[cuts]), batch.column(0).take(at), batch.column(1).take(at), pa.array(first[cuts].astype(np.int32)), pa.array(number[cuts].astype(np.int32)), lists]
+                yield pa.RecordBatch.from_arrays(arrays, names=["anchor", "row", "id", "start", "paragraph", "grams"])
 
     return run
 
@@ -220,18 +240,29 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int = 20, id_
     repeated = work.materialize(packed.groupBy("bucket").applyInPandas(_repeated_windows, "id bigint"), "windows")
     wanted = spark.sparkContext.broadcast(id_map(repeated))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "id", "text")
-    places = work.materialize(numbered.mapInArrow(_places(min_words, wanted), "row bigint, id bigint, word int, paragraph int, gram bigint"), "places")
-
-    firsts = places.groupBy("gram").agg(F.min(F.struct("id", "row", "word")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    placed = places.join(firsts, "gram").select(
-        "row", "id", "word", "paragraph", "copies", F.col("first.id").alias("first_id"), F.col("first.row").alias("first_row"),
+    stretches = numbered.mapInArrow(_places(min_words, wanted), "anchor bigint, row bigint, id bigint, start int, paragraph int, grams array<bigint>")
+
+    # Up to the runs of one anchor, everything happens in the partition of the anchor.
+    places = stretches.repartition(buckets, "anchor").select("anchor", "row", "id", "start", "paragraph", F.posexplode("grams").alias("at", "gram"))
+    alike = Window.partitionBy("anchor", "gram")
+    found = places.withColumn("word", F.col("start") + F.col("at")).select(
+        "anchor", "row", "id", "word", "paragraph", F.min(F.struct("id", "row", "word")).over(alike).alias("first"), F.count(F.lit(1)).over(alike).alias("copies")
+    ).where("copies > 1")
+    placed = found.select(
+        "anchor", "row", "id", "word", "paragraph", "copies", F.col("first.id").alias("first_id"), F.col("first.row").alias("first_row"),
         (F.col("word") - F.col("first.word")).alias("shift"),
     )
     same = ["row", "id", "first_row", "first_id", "shift"]
-    runs = placed.withColumn("run", F.col("word") - F.row_number().over(Window.partitionBy(*same).orderBy("word"))).groupBy(*same, "run")
+    order = Window.partitionBy("anchor", *same).orderBy("word")
+    pieces = placed.withColumn("run", F.col("word") - F.row_number().over(order)).groupBy("anchor", *same, "run").agg(
+        F.min("paragraph").alias("paragraph"), F.min("word").alias("word"), F.count(F.lit(1)).alias("n"), F.max("copies").alias("copies")
+    )
+    # Pieces without a gap are one run: all have as many words before them in the group, less their place.
+    before = F.coalesce(F.sum("n").over(Window.partitionBy(*same).orderBy("word").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    runs = pieces.drop("run").withColumn("run", F.col("word") - before).groupBy(*same, "run")
     return runs.agg(
         F.min("paragraph").alias("paragraph"), F.min("word").alias("first_word"),
-        (F.count(F.lit(1)) + min_words - 1).cast("int").alias("n_words"), F.max("copies").alias("n_copies"),
+        (F.sum("n") + min_words - 1).cast("int").alias("n_words"), F.max("copies").alias("n_copies"),
     ).select(
         F.col("id").alias(id_column), "paragraph", "first_word", "n_words", F.col("first_id").alias("first_doc_id"), "n_copies",
         ((F.col("row") == F.col("first_row")) & (F.col("shift") == 0)).alias("kept"),
@@ -241,4 +272,7 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int = 20, id_
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated paragraphs and runs of words of all stored documents; a paragraph copied word by word is listed as both."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    return repeated_paragraphs(spark, docs).unionByName(repeated_runs(spark, docs))
+    work = Scratch(spark, "passages")
+    paragraphs = Scratch(spark, "paragraphs").materialize(repeated_paragraphs(spark, docs, work=work), "found")
+    work.cleanup()
+    return paragraphs.unionByName(repeated_runs(spark, docs))
