@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from rdfsplit import DEFAULT_MARKER
 from rdfsplit.functions import terms
 from rdfsplit.operators import ownership, sketches
+from rdfsplit.operators.lines import parse_triples
 from rdfsplit.operators.tagging import find_roots
 from rdfsplit.plans.partition import EntityPartition, label_statements
 from rdfsplit.plans.statement_reports import CLASSIFIED_LINES_SQL, ROOTS_CTE_SQL, statements
 from rdfsplit.session import Scratch
+from rdfsplit.sources import tables
 
 HOT_PATIENT = "http://ehr.example.org/patient/P0000000017"
 LARGEST_COUNT = 10
@@ -186,6 +188,28 @@ def entity_closure(spark: SparkSession, tables_dir: str, root: str = HOT_PATIENT
     return labels.select(F.col("v").alias("term"), F.col("depth").cast("int").alias("hops"))
 
 
+def late_delivery_impact(spark: SparkSession, tables_dir: str, late_after: str = "24 hours") -> DataFrame:
+    """Statements whose owner changed because of rows that arrived more than ``late_after`` after extraction.
+
+    The graph is labelled without the late rows and with all of them. Only
+    subjects whose owner differs meet the statements again. ``n_rows`` counts
+    the statement's rows that were not late; rows without an extraction time
+    never are.
+    """
+    scratch = Scratch(spark, "late")
+    late = F.coalesce(F.col("received_at") > F.col("extracted_at") + F.expr(f"INTERVAL {late_after}"), F.lit(False))
+    rows = tables.nt_lines(spark, tables_dir).withColumn("late", late)
+    st = scratch.materialize(parse_triples(rows, "drop", keep=("late",)), "statements")
+    in_time = st.where("NOT late").select("subject", "predicate", "object")
+    before, after = (label_statements(scratch, t, materialize=False).owners for t in (in_time, st))
+    moved = after.select(F.col("term").alias("subject"), F.col("root").alias("graph_with_late")).join(
+        before.select(F.col("term").alias("subject"), F.col("root").alias("graph_without_late")), "subject", "left"
+    ).where(~F.col("graph_with_late").eqNullSafe(F.col("graph_without_late")))
+    return in_time.join(moved, "subject").groupBy(
+        "subject", "predicate", "object", "graph_without_late", "graph_with_late"
+    ).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def sample_entities(
     spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
@@ -273,6 +297,13 @@ closure AS (
     GROUP BY e.dst)
   SELECT term, hops FROM r)
 SELECT term, hops FROM closure"""
+LATE_DELIVERY_IMPACT_SQL = f"""WITH in_time AS (
+  WITH nt_lines AS (SELECT * FROM main.nt_lines WHERE extracted_at IS NULL OR received_at <= extracted_at + INTERVAL 24 HOURS),
+  {REACH_CTE_SQL.strip()}
+  SELECT subject, predicate, object, graph, count(*) AS n_rows FROM quads GROUP BY ALL),
+everything AS (WITH {REACH_CTE_SQL} SELECT DISTINCT subject, graph FROM quads)
+SELECT i.subject, i.predicate, i.object, i.graph AS graph_without_late, e.graph AS graph_with_late, i.n_rows
+FROM in_time i JOIN everything e ON i.subject = e.subject WHERE i.graph IS DISTINCT FROM e.graph"""
 ENTITY_FILE_LINES_SQL = f"""WITH {REACH_CTE_SQL}
 SELECT split_part(rtrim(graph, '/'), '/', -1) || '.nq' AS file_name,
        {_RENDER.format('subject')} || ' <' || predicate || '> ' || {_RENDER.format('object')} || ' '

@@ -69,9 +69,11 @@ def score_unmarked(triples: DataFrame, model_path: str, marker: str = DEFAULT_MA
     )
     data.write.parquet(f"{model_path}-features")
     data = data.sparkSession.read.parquet(f"{model_path}-features")
+    # Every token is a feature: the vocabulary holds as many as there are.
+    n_tokens = data.select(F.explode("tokens")).distinct().count()
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
+            CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=max(1, n_tokens)),
             LogisticRegression(maxIter=50, regParam=0.01, standardization=False),
         ]
     )

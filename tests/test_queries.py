@@ -34,6 +34,10 @@ CASES = [
     (stmt_q.ntriples_roundtrip, stmt_q.NTRIPLES_ROUNDTRIP_SQL),
     (stmt_q.blank_node_scope_report, stmt_q.BLANK_NODE_SCOPE_REPORT_SQL),
     (entity_q.partition_by_entity, entity_q.PARTITION_BY_ENTITY_SQL),
+    (entity_q.orphan_subjects, entity_q.ORPHAN_SUBJECTS_SQL),
+    (entity_q.entity_lookup, entity_q.ENTITY_LOOKUP_SQL),
+    (entity_q.predicate_usage_per_entity, entity_q.PREDICATE_USAGE_PER_ENTITY_SQL),
+    (entity_q.late_delivery_impact, entity_q.LATE_DELIVERY_IMPACT_SQL),
     (entity_q.format_nquads, entity_q.FORMAT_NQUADS_SQL),
     (entity_q.file_name_collisions, entity_q.FILE_NAME_COLLISIONS_SQL),
     (entity_q.entity_sizes, entity_q.ENTITY_SIZES_SQL),
@@ -54,6 +58,8 @@ CASES = [
     (file_q.edge_table_roundtrip, file_q.EDGE_TABLE_ROUNDTRIP_SQL),
     (file_q.root_table_roundtrip, file_q.ROOT_TABLE_ROUNDTRIP_SQL),
     (file_q.write_entity_files, file_q.WRITE_ENTITY_FILES_SQL),
+    (file_q.validate_entity_files, file_q.VALIDATE_ENTITY_FILES_SQL),
+    (file_q.export_diff, file_q.EXPORT_DIFF_SQL),
     (file_q.repair_entity_exports, file_q.REPAIR_ENTITY_EXPORTS_SQL),
     (record_q.group_linked_patients, record_q.GROUP_LINKED_PATIENTS_SQL),
     (record_q.withdraw_patients, record_q.WITHDRAW_PATIENTS_SQL),
