@@ -11,6 +11,7 @@ from rdfsplit.plans import edge_table_reports as edge_q
 from rdfsplit.plans import entity_reports as entity_q
 from rdfsplit.plans import file_reports as file_q
 from rdfsplit.plans import patient_records as record_q
+from rdfsplit.plans import record_releases as release_q
 from rdfsplit.plans import statement_reports as stmt_q
 
 from .helpers import rows, sql_rows
@@ -64,6 +65,10 @@ CASES = [
     (record_q.group_linked_patients, record_q.GROUP_LINKED_PATIENTS_SQL),
     (record_q.withdraw_patients, record_q.WITHDRAW_PATIENTS_SQL),
     (record_q.build_observation_table, record_q.BUILD_OBSERVATION_TABLE_SQL),
+    (release_q.explain_ownership, release_q.EXPLAIN_OWNERSHIP_SQL),
+    (release_q.complete_patient_records, release_q.COMPLETE_PATIENT_RECORDS_SQL),
+    (release_q.consolidate_extracts, release_q.CONSOLIDATE_EXTRACTS_SQL),
+    (release_q.pseudonymize_records, release_q.PSEUDONYMIZE_RECORDS_SQL),
 ]
 
 
