@@ -34,10 +34,11 @@ from rdfsplit.functions import terms
 from rdfsplit.operators import lines as line_ops
 from rdfsplit.plans.incremental import IncrementalPartition
 from rdfsplit.plans.jobs import nquad_lines
-from rdfsplit.session import path_exists
 from rdfsplit.sources import entity_files
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string, extracted_at timestamp, received_at timestamp"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_deliveries(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -112,21 +113,28 @@ def roots_first_seen(spark: SparkSession, out: str) -> DataFrame:
 def start_dedup(stream: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
     """Each distinct (file, line number, text) passed on once, with its first delivery time.
 
-    A micro-batch is reduced by key and joined against what earlier ones
-    passed on, so no state is kept besides the output itself.
+    The lines passed so far are keyed state, so a micro-batch looks up its own
+    lines only and costs the same however long the history is. The state holds
+    every distinct line: it is kept in RocksDB, on the executors' disks, not in
+    their memory.
     """
-    keys = ["file_name", "line_no", "value"]
-    write = _per_batch(out)
-
-    def pass_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy(*keys).agg(F.min("received_at").alias("first_received"))
-        if batch_id > 0 and path_exists(batch.sparkSession, out):
-            passed = batch.sparkSession.read.schema(f"{new_schema}, batch bigint").parquet(out)
-            new = new.join(passed.where(F.col("batch") < batch_id).select(*keys), keys, "left_anti")
-        write(new, batch_id)
-
-    new_schema = "file_name string, line_no bigint, value string, first_received timestamp"
-    return _start(stream, pass_new, checkpoint, **kw)
+    # The time of a micro-batch is one value for all its rows and is kept for a replay: a line whose first
+    # and last batch are the same is new.
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy("file_name", "line_no", "value").agg(
+        F.min("received_at").alias("first_received"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
+    )
+    new = seen.where("first_batch = last_batch").drop("first_batch", "last_batch")
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        # A started query keeps the settings it was started with.
+        return _start(new, _per_batch(out), checkpoint, mode="update", **kw)
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def first_deliveries(spark: SparkSession, out: str) -> DataFrame:

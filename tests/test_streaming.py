@@ -95,6 +95,22 @@ def test_dedup_and_first_seen(spark, tmp_folder):
     assert roots == {"http://e/patient/1": 1, "http://e/patient/0": 3}
 
 
+def test_dedup_passes_a_line_once_and_reads_no_history(spark, tmp_folder):
+    src, out, ckpt = (f"{tmp_folder}/{x}" for x in ("in", "dedup", "ckpt"))
+    os.makedirs(src)
+    for i in (2, 1):  # one micro-batch with two deliveries of the same lines: the earlier one counts
+        _deliver(src, i, DELIVERIES[0], "same.nt")
+    _run(jobs.start_dedup(jobs.read_deliveries(spark, src, 10), out, ckpt))
+    first = spark.read.parquet(out)
+    assert first.count() == len(DELIVERIES[0]) and {r["first_received"].day for r in first.collect()} == {2}
+    _deliver(src, 3, [*DELIVERIES[0], "one more"], "same.nt")
+    query = jobs.start_dedup(jobs.read_deliveries(spark, src, 10), out, ckpt)
+    _run(query)
+    passed = spark.read.parquet(out).collect()
+    assert len(passed) == len(DELIVERIES[0]) + 1 and {r["value"] for r in passed if r["first_received"].day == 4} == {"one more"}
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(DELIVERIES[0]) + 1
+
+
 def test_entity_stream_moves_statements_when_a_nearer_root_arrives(spark, tmp_folder):
     src = f"{tmp_folder}/in"
     files = f"{tmp_folder}/files"
