@@ -4,7 +4,9 @@ A flat file holds the ids of all documents one after the other, each ended by
 a separator id. Files are read in blocks by many tasks; a vectorised search
 finds the separators of a block. A document may span any number of blocks: the
 number of separators and the last separator before a block come from a prefix
-scan over one row per block.
+scan over one small row per block. With these two numbers every block lists
+its own documents in a second read, so a single large file is spread over all
+tasks and no list of separators is ever moved.
 """
 
 from __future__ import annotations
@@ -37,21 +39,43 @@ def write_flat_tokens(encoded: DataFrame, folder: str, separator: int, width: in
     rows.write.option("encoding", "ISO-8859-1").option("lineSep", mark).text(folder)
 
 
-def _find(separator: int, width: int):
-    """(path, first, bytes) rows to the separators' positions in the file, counted in tokens."""
+def _separators(path: str, first: int, length: int, separator: int, width: int) -> tuple[np.ndarray, int]:
+    """Positions of a block's separators and of its end in the file, counted in tokens."""
+    store, name = fs.FileSystem.from_uri(path)
+    with store.open_input_file(name) as f:
+        raw = f.read_at(length, first)
+    ids = np.frombuffer(raw, f"<u{width}", len(raw) // width)
+    return np.flatnonzero(ids == separator) + first // width, first // width + len(ids)
+
+
+def _summaries(separator: int, width: int):
+    """How many separators each block holds, and the position of its last one."""
+
+    def run(batches):
+        for batch in batches:
+            found = [_separators(*block.values(), separator, width)[0] for block in batch.to_pylist()]
+            counts = pa.array([len(at) for at in found], pa.int64())
+            last = pa.array([int(at[-1]) if len(at) else None for at in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, counts, last], names=["path", "first", "bytes", "n", "last"])
+
+    return run
+
+
+def _documents(separator: int, width: int):
+    """The documents that end in each block, given how many ended before it and where the open one starts."""
 
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                uri = row["path"]
-                uri = "file://" + uri[5:] if uri.startswith("file:/") and not uri.startswith("file://") else uri
-                store, name = fs.FileSystem.from_uri(uri)
-                with store.open_input_file(name) as f:
-                    raw = f.read_at(row["bytes"], row["first"])
-                ids = np.frombuffer(raw, f"<u{width}", len(raw) // width)
-                at = np.flatnonzero(ids == separator) + row["first"] // width
-                yield pa.RecordBatch.from_pylist([{"path": uri, "first": row["first"], "found": at.tolist(), "stop": row["first"] // width + len(ids)}],
-                    pa.schema([("path", pa.string()), ("first", pa.int64()), ("found", pa.list_(pa.int64())), ("stop", pa.int64())]))
+            for path, first, length, before, opened, is_last in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ends, stop = _separators(path, first, length, separator, width)
+                n = len(ends)
+                # The file's end closes what follows its last separator.
+                if is_last and stop > (ends[-1] + 1 if n else opened):
+                    ends = np.append(ends, stop)
+                starts = np.append(opened, ends[:-1] + 1)[: len(ends)]
+                number = np.arange(len(ends))
+                arrays = [pa.repeat(path.rsplit("/", 1)[-1], len(ends)), *(pa.array(x.astype(np.int64)) for x in (before + number, starts, ends - starts)), pa.array(number < n)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["file", "document", "start", "n_tokens", "ended"])
 
     return run
 
@@ -62,31 +86,26 @@ def document_spans(spark: SparkSession, folder: str, separator: int, width: int
     Returns ``file``, ``document`` (number in the file, from 0), ``start`` (its
     first token), ``n_tokens`` without the separator, and ``ended``, false for
     tokens after a file's last separator. Two separators in a row hold a
-    document of 0 tokens; an empty file has none; bytes after the last whole
-    id are ignored.
+    document of 0 tokens; an empty file or folder has none; bytes after the last
+    whole id are ignored. A row of ``write_flat_tokens`` with null ids is a
+    document of 0 tokens.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     size = block_bytes // width * width
     blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(size).cast("bigint"))).alias("first"))
     blocks = blocks.select("path", "first", F.least(F.lit(size), F.col("length") - F.col("first")).cast("bigint").alias("bytes"))
-    found = blocks.repartition("path", "first").mapInArrow(_find(separator, width), "path string, first bigint, found array<bigint>, stop bigint")
+    # The library that reads the blocks wants three slashes after a local scheme.
+    blocks = blocks.withColumn("path", F.regexp_replace("path", "^file:/+", "file:///")).repartition("path", "first")
+    found = blocks.mapInArrow(_summaries(separator, width), "path string, first bigint, bytes bigint, n bigint, last bigint")
 
-    before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy("path").orderBy("first")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select(
-        "path", "found", "stop",
-        F.coalesce(F.sum(F.size("found")).over(before), F.lit(0)).alias("documents"),
-        (F.coalesce(F.max(F.array_max("found")).over(before), F.lit(-1)) + 1).alias("open"),
-        F.lead("first").over(Window.partitionBy("path").orderBy("first")).isNull().alias("last"),
+        "path", "first", "bytes",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
+        (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("open"),
+        F.lead("first").over(ordered).isNull().alias("is_last"),
     )
-    # The file's end closes what follows its last separator.
-    rest = F.coalesce(F.array_max("found") + 1, F.col("open"))
-    ends = F.when(F.col("last") & (F.col("stop") > rest), F.concat("found", F.array("stop"))).otherwise(F.col("found"))
-    spans = carried.withColumn("ends", ends).select("*", F.posexplode("ends").alias("i", "end"))
-    start = F.when(F.col("i") == 0, F.col("open")).otherwise(F.get("ends", F.col("i") - 1) + 1)
-    return spans.select(
-        F.element_at(F.split("path", "/"), -1).alias("file"),
-        (F.col("documents") + F.col("i")).cast("bigint").alias("document"),
-        start.alias("start"),
-        (F.col("end") - start).alias("n_tokens"),
-        (F.col("i") < F.size("found")).alias("ended"),
+    return carried.repartition("path", "first").mapInArrow(
+        _documents(separator, width), "file string, document bigint, start bigint, n_tokens bigint, ended boolean"
     )

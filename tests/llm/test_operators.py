@@ -178,6 +178,27 @@ def test_flat_token_files(spark, tmp_folder):
     assert [r["document"] for r in got] == [0, 1, 2, 3] and all(r["ended"] for r in got)
 
 
+def test_flat_tokens_in_blocks_of_any_size(spark, tmp_folder):
+    rng = np.random.default_rng(5)
+    files = {"one": rng.integers(0, 4, 300), "tail": np.array([7, 1, 2]), "ends": np.array([1, 0]), "only": np.array([0, 0, 0]), "none": np.array([], int)}
+    os.makedirs(f"{tmp_folder}/flat")
+    for name, ids in files.items():
+        with open(f"{tmp_folder}/flat/{name}", "wb") as f:
+            f.write(ids.astype("<u2").tobytes() + (b"x" if name == "tail" else b""))
+    expected = set()
+    for name, ids in files.items():
+        start = 0
+        for document, end in enumerate([*np.flatnonzero(ids == 0), len(ids)]):
+            if end < len(ids) or end > start:
+                expected.add((name, document, int(start), int(end - start), bool(end < len(ids))))
+            start = end + 1
+    for block in (2, 6, 64, 1 << 20):
+        got = separators.document_spans(spark, f"{tmp_folder}/flat", 0, block_bytes=block).collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+    separators.write_flat_tokens(spark.createDataFrame([], "ids array<int>"), f"{tmp_folder}/empty", 0)
+    assert separators.document_spans(spark, f"{tmp_folder}/empty", 0).count() == 0
+
+
 def test_license_places(spark, no_docs):
     texts = [None, "", "MIT License, mit-license", "xmit license cc\nBY", "the gnu General-Public\tlicense and cc by", "mit licenseé"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
