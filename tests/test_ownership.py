@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -171,6 +174,30 @@ def test_incremental_batches_equal_full_recompute(spark, tmp_folder):
     assert counts == {"A": 2, "B": 3, "C": 2}
 
 
+def test_backlog_changes_equal_those_of_single_batches_in_fewer_jobs(spark, tmp_folder):
+    batches = [
+        _triples("a p x; x p y; y p z; z p a"),
+        _triples("A d a; A p q; q p r; r p s; s p y"),
+        _triples("B d b; B p x; b p s"),
+        _triples("y p w; C d y; a p x; w p B"),
+        _triples("A p z; D d D; D p A; y d t; t p u"),
+        _triples("u p v"),
+    ]
+    ids = [f"b{i}" for i in range(len(batches))]
+    single, joint = (IncrementalPartition(spark, f"{tmp_folder}/{x}") for x in ("single", "joint"))
+    for i, b in zip(ids, batches):
+        single.apply_statements(i, triples_df(spark, b))
+    rows = [(i, *t) for i, b in zip(ids, batches) for t in b]
+    todo = spark.createDataFrame(rows, "id string, subject string, predicate string, object string")
+    joint.apply_backlog(ids[:3], todo)
+    joint.apply_backlog(ids, todo)
+    assert joint.applied() == ids and len(os.listdir(f"{tmp_folder}/joint/labels")) == 2
+    for i in ids:
+        assert Counter(map(tuple, joint.changes(i).collect())) == Counter(map(tuple, single.changes(i).collect())), i
+    for f in ("assignment", "labels", "counts", "change_summary"):
+        assert Counter(map(tuple, getattr(joint, f)().collect())) == Counter(map(tuple, getattr(single, f)().collect())), f
+
+
 def test_update_switches_to_contracted_graph_on_long_chains(spark):
     chain = [("r", "c0")] + [(f"c{i}", f"c{i + 1}") for i in range(40)] + [("s", "c20")]
     links = spark.createDataFrame(chain, "src string, dst string")
