@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from rdfsplit.plans.incremental import IncrementalPartition
 from rdfsplit.sources import entity_files
@@ -134,3 +135,19 @@ def test_entity_stream_moves_statements_when_a_nearer_root_arrives(spark, tmp_fo
     assert counts == {"http://e/patient/1": 3, "http://e/patient/0": 3}
     names = sorted(r["file_name"] for r in entity_files.read_entity_files(spark, files).collect())
     assert names == ["0.nq"] * 3 + ["1.nq"] * 3
+
+
+@pytest.mark.parametrize("start", [jobs.start_dedup])
+def test_keyed_state_has_no_more_stores_than_cores(spark, tmp_folder, start):
+    src = f"{tmp_folder}/in"
+    os.makedirs(src)
+    _deliver(src, 0, DELIVERIES[0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        _run(start(jobs.read_deliveries(spark, src), f"{tmp_folder}/out", f"{tmp_folder}/ckpt"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [d for d in os.listdir(f"{tmp_folder}/ckpt/state/0") if d.isdigit()]
+    assert len(stores) == spark.sparkContext.defaultParallelism
