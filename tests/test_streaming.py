@@ -137,7 +137,7 @@ def test_entity_stream_moves_statements_when_a_nearer_root_arrives(spark, tmp_fo
     assert names == ["0.nq"] * 3 + ["1.nq"] * 3
 
 
-@pytest.mark.parametrize("start", [jobs.start_dedup, jobs.start_find_roots])
+@pytest.mark.parametrize("start", [jobs.start_dedup, jobs.start_find_roots, jobs.start_malformed_by_hour])
 def test_keyed_state_has_no_more_stores_than_cores(spark, tmp_folder, start):
     src = f"{tmp_folder}/in"
     os.makedirs(src)
