@@ -110,6 +110,17 @@ def test_upsert_replaces_graphs_and_keeps_other_files(spark, tmp_folder):
     assert [name for name, size in sizes.items() if size == 0] == ["2.nq"]
 
 
+def test_upsert_returns_the_lines_of_its_own_merge(spark, tmp_folder):
+    schema = "file_name string, line string"
+    exports = [[("1.nq", f"<x:a> <x:p> <x:{o}> <http://e/patient/1> .")] for o in ("old", "first", "second")]
+    for i, export in enumerate(exports):
+        entity_files.write_entity_files(spark.createDataFrame(export, schema), f"{tmp_folder}/{i}")
+    first = jobs.upsert_entity_folder(spark, f"{tmp_folder}/0", f"{tmp_folder}/1")
+    # The new export's folder changes after the merge; the lines were read once and stay as merged.
+    jobs.upsert_entity_folder(spark, f"{tmp_folder}/1", f"{tmp_folder}/2")
+    assert rows(first) == rows(spark.createDataFrame(exports[1], schema))
+
+
 def test_split_job_writes_every_stage(spark, tmp_folder):
     # Made-up extract lines for the test; the last one is broken on purpose.
     values = [
