@@ -151,3 +151,14 @@ def test_keyed_state_has_no_more_stores_than_cores(spark, tmp_folder, start):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     stores = [d for d in os.listdir(f"{tmp_folder}/ckpt/state/0") if d.isdigit()]
     assert len(stores) == spark.sparkContext.defaultParallelism
+
+
+def test_lines_of_one_delivery_are_parsed_by_several_tasks(spark, tmp_folder):
+    src, out = f"{tmp_folder}/in", f"{tmp_folder}/out"
+    os.makedirs(src)
+    _deliver(src, 0, [f"<http://e/s/{i}> <http://e/p> <http://e/o> ." for i in range(40)])
+    _run(jobs.start_parse(jobs.read_deliveries(spark, src), out, f"{tmp_folder}/quarantine", f"{tmp_folder}/ckpt"))
+    assert jobs.parsed_statements(spark, out).count() == 40
+    (batch,) = (d for d in os.listdir(out) if d.startswith("batch="))
+    files = [f for f in os.listdir(f"{out}/{batch}") if f.endswith(".parquet")]
+    assert len(files) == spark.sparkContext.defaultParallelism
