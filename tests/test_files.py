@@ -205,3 +205,12 @@ def test_copies_of_one_line_are_written_by_several_tasks(spark, tmp_folder, monk
     assert os.listdir(f"{tmp_folder}/out") == ["hot.nq"]
     with open(f"{tmp_folder}/out/hot.nq") as f:
         assert f.read() == "same line\n" * 20000
+
+
+def test_text_tables_are_stored_compressed(spark, tmp_folder):
+    df = spark.createDataFrame([(i, f"http://e/p/{i}") for i in range(2000)], textio.ROOT_SCHEMA)
+    path = f"{tmp_folder}/roots"
+    textio.write_root_table(df, path)
+    size = sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.startswith("part-"))
+    assert size < df.count() * len("http://e/p/0") / 2
+    assert rows(textio.read_root_table(spark, path)) == rows(df)
