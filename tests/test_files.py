@@ -214,3 +214,18 @@ def test_text_tables_are_stored_compressed(spark, tmp_folder):
     size = sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.startswith("part-"))
     assert size < df.count() * len("http://e/p/0") / 2
     assert rows(textio.read_root_table(spark, path)) == rows(df)
+
+
+def test_split_reads_no_entity_file_back(spark, tmp_folder, monkeypatch):
+    # Made-up extract lines for the test, the last one broken on purpose.
+    d = "<http://e/cdm#demography>"
+    texts = [f"<http://e/p/{i}> {d} <http://e/d/{i}> ." for i in range(3)] + ["<http://e/d/1> <http://e/q> \"v\" ."] * 2
+    raw = spark.createDataFrame([("a.nt", i, t) for i, t in enumerate([*texts, "broken"])], "file_name string, line_no long, value string")
+    read_back = entity_files.read_entity_files
+    monkeypatch.setattr(entity_files, "read_entity_files", lambda *a: pytest.fail("the split opened its entity files again"))
+    result = jobs.split_into_entity_files(spark, raw, f"{tmp_folder}/split")
+    monkeypatch.undo()
+    manifest = spark.read.parquet(f"{result.folder}/manifest")
+    assert sorted(tuple(r) for r in manifest.collect()) == [("0.nq", 1, 1), ("1.nq", 3, 1), ("2.nq", 1, 1)]
+    assert rows(jobs.entity_file_manifest(read_back(spark, result.entities))) == rows(manifest)
+    assert [tuple(r) for r in spark.read.parquet(f"{result.folder}/quarantine").collect()] == [("a.nt", 5, "broken")]
