@@ -10,22 +10,29 @@ Groups of thousands of near copies do not produce all their pairs. Each set is
 first compared with one other set per shared prefix n-gram; the links found
 join most of a group, and only pairs across the groups that remain are then
 proposed and counted, all of them. Components are therefore exact.
+
+Texts that share a passage but little else would propose each other once per
+n-gram of it. N-grams that stand in the same sets therefore propose as one, and
+each set has a signature of a few hundred bits that bounds from below in how
+many n-grams two sets differ. Pairs that differ in too many are never listed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfsplit.llm import tokens
 from rdfsplit.operators.components import connected_components
-from rdfsplit.session import Scratch
+from rdfsplit.session import Scratch, delete_path
 from rdfsplit.sources.tables import table_path
 
 #: At most so many frequent n-grams are sent to the tasks (9 bytes each). The
@@ -48,22 +55,23 @@ def _text_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, int, np.nda
 
 
 def _describe_sets(n: int):
-    """Rows (kind 0: doc id, set id, size) and (kind 1: n-gram, sets it was seen in by this task)."""
+    """Rows (kind 0: doc id, set id, size, signature) and (kind 1: n-gram, sets it was seen in by this task)."""
 
     def frequent(parts: list[np.ndarray]) -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate(parts), return_counts=True)
         many = counts >= LOCAL_REPEATS
-        return rows(1, grams[many].view(np.int64), counts[many], np.zeros(many.sum(), np.int64))
+        none = [pa.nulls(many.sum(), pa.int64())] * tokens.SIGNATURE_WORDS
+        return rows(1, grams[many].view(np.int64), counts[many], np.zeros(many.sum(), np.int64), none)
 
-    def rows(kind: int, a, b, c) -> pa.RecordBatch:
+    def rows(kind: int, a, b, c, signature) -> pa.RecordBatch:
         arrays = [pa.array(np.full(len(b), kind, np.int32)), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(c, pa.int64())]
-        return pa.RecordBatch.from_arrays(arrays, names=["kind", "id", "value", "size"])
+        return pa.RecordBatch.from_arrays(arrays + signature, names=["kind", "id", "value", "size", *tokens.SIGNATURE])
 
     def run(batches):
         held, size = [], 0
         for batch in batches:
             for first, end, grams, sizes, ids in _text_sets(batch, n):
-                yield rows(0, batch.column(0).slice(first, end - first), ids, sizes)
+                yield rows(0, batch.column(0).slice(first, end - first), ids, sizes, tokens.signature_arrays(grams, sizes, ids))
                 once = np.zeros(len(ids), bool)
                 once[np.unique(ids, return_index=True)[1]] = True
                 held.append(grams[np.repeat(once, sizes)])
@@ -210,18 +218,44 @@ def _similar_pairs(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFra
     return summed.where(similar).select("a", "b")
 
 
-def link_sets(work: Scratch, entries: DataFrame, pieces_of: Callable[[DataFrame], DataFrame], percent: int, prefixes: bool) -> DataFrame:
+def _total(columns: Iterable[Column]) -> Column:
+    return reduce(add, columns)
+
+
+def link_sets(
+    work: Scratch, entries: DataFrame, signatures: DataFrame, pieces_of: Callable[[DataFrame], DataFrame], percent: int, prefixes: bool
+) -> DataFrame:
     """Components (id, component) of the sets that are similar and share an entry.
 
     ``entries`` are (gram, sid, size, rest): each set under every key that may
-    propose it, with the most it can share if this is the first key in common. ``pieces_of`` gives the contents (sid, fragment, grams) of a
-    table of set ids. ``prefixes`` tells that the keys are all n-grams of the
-    sets' prefixes, so that their number bounds what a pair can share.
+    propose it, with the most it can share if this is the first key in common.
+    ``signatures`` has each set's signature (sid and ``tokens.SIGNATURE``) at
+    least once; rows with nulls are ignored. ``pieces_of`` gives the contents
+    (sid, fragment, grams) of a table of set ids. ``prefixes`` tells that the
+    keys are all n-grams of the sets' prefixes, so that their number bounds
+    what a pair can share.
     """
+    signed = signatures.where(F.col(tokens.SIGNATURE[0]).isNotNull()).groupBy("sid").agg(*(F.max(s).alias(s) for s in tokens.SIGNATURE))
+    signed = work.materialize(signed, "signatures")
+
+    def side(name: str) -> list[Column]:
+        return [F.col(s).alias(f"{s}_{name}") for s in tokens.SIGNATURE]
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def may_match(apart: Column, sizes: Column) -> Column:
+        """Whether sets that differ in ``apart`` n-grams or more can reach the threshold."""
+        return apart * (100 + percent) <= sizes * (100 - percent)
+
+    apart = _total(F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in tokens.SIGNATURE)
+    close = may_match(apart, F.col("size_a") + F.col("size_b"))
+
+    def join_similar(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """Components of the similar ones among ``pairs`` and of the links known before."""
         asked = pairs.select(F.col("a").alias("sid")).union(pairs.select("b")).distinct()
-        return _similar_pairs(pairs, pieces_of(asked), percent)
+        links = _similar_pairs(pairs, pieces_of(asked), percent)
+        contents = f"{work.root}/{work._n:04d}-fragments"
+        found = connected_components(work, links if known is None else known.unionByName(links))
+        delete_path(work.spark, contents)
+        return found
 
     # Each set against one other. Every key names the set with the most and commonest keys: in a group of
     # copies with different changes, that is the one nearest to all others. A set is compared with the
@@ -244,53 +278,76 @@ def link_sets(work: Scratch, entries: DataFrame, pieces_of: Callable[[DataFrame]
         .groupBy("b", "size_b")
         .agg(F.max_by(F.struct("a", "size_a"), F.struct("count", "a")).alias("hub"))
         .select("hub.a", "b", "hub.size_a", "size_b")
+        .join(signed.select(F.col("sid").alias("a"), *side("a")), "a")
+        .join(signed.select(F.col("sid").alias("b"), *side("b")), "b")
+        .where(close)
+        .select("a", "b", "size_a", "size_b")
     )
     hub_pairs = work.materialize(hub_pairs, "pairs")
-    groups = connected_components(work, similar(hub_pairs))
+    groups = join_similar(hub_pairs)
 
     # All pairs across the groups found so far. The first key that a pair shares must leave both sets
     # enough to reach the threshold. That bounds the other set's size by a key's reach; the smaller set of
     # a pair meets the bound only near its start. Frequent n-grams stand at the end of most sets, so they
     # hardly propose anything. The same bounds are first applied to whole groups.
-    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
     reach = F.floor(((100 + percent) * F.col("rest") - percent * F.col("size")) / percent).cast("int")
     grouped = entries.join(groups, entries["sid"] == groups["id"], "left").select(
         "gram", "sid", "size", reach.alias("reach"), F.coalesce("component", "sid").alias("part")
     )
-    parted = grouped.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("gram")
-    grouped = work.materialize(grouped.join(parted, "gram"), "parts")
+    # Keys with the same sets become one, with each set's longest reach. Should two lists of sets have the
+    # same digest, their keys become one as well, which only proposes more.
+    lists = grouped.groupBy("gram").agg(
+        F.min("part").alias("x"), F.max("part").alias("y"), F.bit_xor(F.xxhash64("sid")).alias("members"),
+        F.max(F.when(F.col("reach") >= F.col("size"), F.col("reach"))).alias("longest"),
+    ).where("x <> y AND longest IS NOT NULL")
+    grouped = (
+        grouped.join(lists.select("gram", "members", "longest"), "gram")
+        .where("size <= longest")
+        .groupBy(F.col("members").alias("gram"), "sid", "size", "part")
+        .agg(F.max("reach").alias("reach"))
+        .join(signed, "sid")
+    )
+    grouped = work.materialize(grouped, "parts")
     early = grouped.where("reach >= size")
 
     def bounds(keys: DataFrame, side: int) -> DataFrame:
         return keys.groupBy("gram", F.col("part").alias(f"part{side}")).agg(
-            F.min("size").alias(f"low{side}"), F.max("size").alias(f"high{side}"), F.max("reach").alias(f"reach{side}")
+            F.min("size").alias(f"low{side}"), F.max("size").alias(f"high{side}"), F.max("reach").alias(f"reach{side}"),
+            *(F.bit_and(s).alias(f"{s}_all{side}") for s in tokens.SIGNATURE),
+            *(F.bit_or(s).alias(f"{s}_any{side}") for s in tokens.SIGNATURE),
         )
 
+    def lacking(x: int, y: int) -> Column:
+        """Bits that all sets of one side have and none of the other."""
+        return _total(F.bit_count(F.col(f"{s}_all{x}").bitwiseAND(F.bitwise_not(f"{s}_any{y}"))) for s in tokens.SIGNATURE)
+
     lengths = (F.col("low1") <= F.col("high2")) & (F.col("high1") * 100 >= F.col("low2") * percent)
     across = (
         bounds(early, 1)
         .join(bounds(grouped, 2), "gram")
         .where((F.col("part1") != F.col("part2")) & lengths & (F.col("reach1") >= F.col("low2")) & (F.col("reach2") >= F.col("low1")))
+        .where(may_match(lacking(1, 2) + lacking(2, 1), F.col("high1") + F.col("high2")))
         .select("gram", "part1", "part2", "low2", "reach2")
     )
-    a = early.select("gram", F.col("part").alias("part1"), F.col("sid").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"))
-    b = grouped.select("gram", F.col("part").alias("part2"), F.col("sid").alias("b"), F.col("size").alias("size_b"), F.col("reach").alias("reach_b"))
+    a = early.select("gram", F.col("part").alias("part1"), F.col("sid").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"), *side("a"))
+    b = grouped.select("gram", F.col("part").alias("part2"), F.col("sid").alias("b"), F.col("size").alias("size_b"), F.col("reach").alias("reach_b"), *side("b"))
     ordered = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
     remaining = (
         across.join(a, ["gram", "part1"])
         .where("reach_a >= low2 AND reach2 >= size_a")
         .join(b, ["gram", "part2"])
-        .where(near & ordered & (F.col("reach_a") >= F.col("size_b")) & (F.col("reach_b") >= F.col("size_a")))
+        .where(near & ordered & (F.col("reach_a") >= F.col("size_b")) & (F.col("reach_b") >= F.col("size_a")) & close)
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
     if prefixes:
-        # Beyond both prefixes a pair can share no more than the larger set's remainder.
+        # Long sets fill their signatures. Beyond both prefixes a pair can share no more than the larger set's remainder.
+        needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
         beyond = F.ceil(percent * F.greatest("size_a", "size_b") / 100) - 1
         remaining = (
             work.materialize(remaining, "proposed")
-            .join(grouped.select(F.col("sid").alias("a"), "gram"), "a")
-            .join(grouped.select(F.col("sid").alias("b"), "gram"), ["b", "gram"])
+            .join(entries.select(F.col("sid").alias("a"), "gram"), "a")
+            .join(entries.select(F.col("sid").alias("b"), "gram"), ["b", "gram"])
             .groupBy("a", "b", "size_a", "size_b")
             .count()
             .where(F.col("count") + beyond >= needed)
@@ -299,7 +356,7 @@ def link_sets(work: Scratch, entries: DataFrame, pieces_of: Callable[[DataFrame]
     remaining, n_remaining = work.materialize_count(remaining, "pairs")
     if n_remaining:
         stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(work, stars.unionByName(similar(remaining)))
+        groups = join_similar(remaining, stars)
     return groups
 
 
@@ -320,7 +377,7 @@ def ngram_components(
     work = Scratch(spark, "ngrams")
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     described = work.materialize(
-        docs.mapInArrow(_describe_sets(n), "kind int, id bigint, value bigint, size bigint"), "sets"
+        docs.mapInArrow(_describe_sets(n), f"kind int, id bigint, value bigint, size bigint, {tokens.SIGNATURE_SCHEMA}"), "sets"
     )
     sets = described.where("kind = 0").select("id", F.col("value").alias("sid"), F.col("size").cast("int").alias("size"))
     frequent = spark.sparkContext.broadcast(_frequent_ngrams(described))
@@ -345,7 +402,8 @@ def ngram_components(
         found = docs.mapInArrow(_fragment_rows(n, frequent, wanted), "sid bigint, fragment int, grams array<bigint>")
         return work.materialize(found, "fragments")
 
-    groups = link_sets(work, entries, pieces_of, percent, prefixes=True)
+    signatures = described.where("kind = 0").select(F.col("value").alias("sid"), *tokens.SIGNATURE)
+    groups = link_sets(work, entries, signatures, pieces_of, percent, prefixes=True)
 
     labelled = sets.join(groups.withColumnRenamed("id", "sid"), "sid", "left").select(
         "id", "sid", "size", F.when(F.col("size") > 0, F.coalesce("component", "sid")).alias("part")

@@ -67,9 +67,9 @@ def _paragraphs(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, .
 def _describe(min_words: int):
     def run(batches):
         for batch in batches:
-            for row, number, before, words, _, sizes, sids in _paragraphs(batch.column(1), min_words):
+            for row, number, before, words, grams, sizes, sids in _paragraphs(batch.column(1), min_words):
                 numbers = [pa.array(x.astype(np.int32)) for x in (number, before, words, sizes)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *numbers, pa.array(sids)], names=["id", "paragraph", "first_word", "n_words", "size", "sid"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *numbers, pa.array(sids), *tokens.signature_arrays(grams, sizes, sids)], names=["id", "paragraph", "first_word", "n_words", "size", "sid", *tokens.SIGNATURE])
 
     return run
 
@@ -127,7 +127,7 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, min_words: int = 2
     """
     work = work or Scratch(spark, "passages")
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text")).where("id IS NOT NULL")
-    found = work.materialize(docs.mapInArrow(_describe(min_words), "id bigint, paragraph int, first_word int, n_words int, size int, sid bigint"), "paragraphs")
+    found = work.materialize(docs.mapInArrow(_describe(min_words), f"id bigint, paragraph int, first_word int, n_words int, size int, sid bigint, {tokens.SIGNATURE_SCHEMA}"), "paragraphs")
     keys = work.materialize(docs.mapInArrow(_band_keys(min_words), "gram bigint, sid bigint, size int"), "bands")
     bands = f"{work.root}/{work._n:04d}-bands"
     shared = keys.groupBy("gram").agg(F.min("sid").alias("x"), F.max("sid").alias("y")).where("x <> y").select("gram")
@@ -138,9 +138,9 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, min_words: int = 2
     def pieces_of(asked: DataFrame) -> DataFrame:
         owners = work.materialize(found.groupBy("sid").agg(F.min("id").alias("id")).join(asked, "sid"), "owners")
         maps = [spark.sparkContext.broadcast(id_map(owners.select(F.col(c).alias("id")))) for c in ("id", "sid")]
-        return work.materialize(docs.mapInArrow(_contents(min_words, *maps), "sid bigint, fragment int, grams array<bigint>"), "contents")
+        return work.materialize(docs.mapInArrow(_contents(min_words, *maps), "sid bigint, fragment int, grams array<bigint>"), "fragments")
 
-    groups = link_sets(work, entries, pieces_of, percent, prefixes=False).withColumnRenamed("id", "sid")
+    groups = link_sets(work, entries, found.select("sid", *tokens.SIGNATURE), pieces_of, percent, prefixes=False).withColumnRenamed("id", "sid")
     delete_path(spark, used)
     placed = found.join(groups, "sid", "left").withColumn("part", F.coalesce("component", "sid"))
     first = F.min(F.struct("id", "paragraph")).alias("first")

@@ -14,6 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SIGNATURE_WORDS = 8
+SIGNATURE = [f"s{i}" for i in range(SIGNATURE_WORDS)]
+SIGNATURE_SCHEMA = ", ".join(f"{s} bigint" for s in SIGNATURE)
 _BASE = np.uint64(6364136223846793003)
 _INVERSE = np.uint64(pow(6364136223846793003, -1, 1 << 64))
 _LENGTHS = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -126,3 +129,25 @@ def set_ids(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     if full.any():
         ids[full] = mix(np.add.reduceat(salted, bounds[full]) + sizes[full].astype(np.uint64))
     return ids.view(np.int64)
+
+
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row of ``SIGNATURE_WORDS`` 64-bit words for each set, with a bit set for every place its shingles fall on.
+
+    Two sets differ in at least as many shingles as their signatures do in bits.
+    """
+    out = np.zeros(len(sizes) * SIGNATURE_WORDS, np.uint64)
+    if len(shingles):
+        # The places follow the order of the shingles, which are sorted within their set.
+        place = shingles // np.uint64((1 << 64) // (64 * SIGNATURE_WORDS))
+        word = np.repeat(np.arange(len(sizes)), sizes) * SIGNATURE_WORDS + (place // np.uint64(64)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        out[word[starts]] = np.bitwise_or.reduceat(np.uint64(1) << (place % np.uint64(64)), starts)
+    return out.view(np.int64).reshape(len(sizes), SIGNATURE_WORDS)
+
+
+def signature_arrays(shingles: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> list[pa.Array]:
+    """The signatures by column, given for the first of equal sets only."""
+    repeated = np.ones(len(ids), bool)
+    repeated[np.unique(ids, return_index=True)[1]] = False
+    return [pa.array(column, mask=repeated) for column in signatures(shingles, sizes).T]

@@ -68,6 +68,24 @@ def components(sets):
     return part
 
 
+def test_paragraphs_that_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made up: 60 paragraphs with 30 words in common and 30 of their own, and a near copy of the first.
+    shared = " ".join(f"common{i}" for i in range(30))
+    rows = [(d, f"{shared} " + " ".join(f"own{d}x{i}" for i in range(30))) for d in range(60)]
+    rows.append((60, rows[0][1] + " end"))
+    compared = []
+    count_shared = ngram_join._similar_pairs
+
+    def recorded(pairs, *args):
+        compared.extend((r["size_a"], r["size_b"]) for r in pairs.collect())
+        return count_shared(pairs, *args)
+
+    monkeypatch.setattr(ngram_join, "_similar_pairs", recorded)
+    got = passages.repeated_paragraphs(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_doc_id"], r["n_copies"]) for r in got} == {(0, 0, 2), (60, 0, 2)}
+    assert len(compared) <= 2
+
+
 def test_ngram_components_equal_all_pairs(spark, docs, no_docs):
     sets = {i: shingles(t) for i, t, *_ in DOCS}
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.ngram_components(spark, docs).collect()}
